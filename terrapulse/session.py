@@ -77,3 +77,16 @@ def is_local(uri: str) -> bool:
 
 def default_parallelism_hint() -> int:
     return os.cpu_count() or 8
+
+
+
+def send_by_value(module) -> None:
+    """Serialize a module's functions by value when they run on executors.
+
+    Executor Python workers may not have this package installed; functions of
+    a module registered here travel with the task (public cloudpickle API),
+    so ``mapInPandas``/``applyInPandas`` kernels need nothing on the workers
+    but NumPy, pandas and the standard library.
+    """
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(module)
