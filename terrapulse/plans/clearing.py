@@ -73,10 +73,11 @@ def validate_clearing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def release_totals(validated: DataFrame, start_year: int, end_year: int) -> DataFrame:
     """In-scope features summed per release and key (exact decimal sums)."""
-    in_scope = validated.where(F.col("in_region")
-                               & F.col("year").between(start_year, end_year))
-    return in_scope.groupBy(*RELEASE, *CLEARING_KEY).agg(
-        F.sum(exact(F.col("area_km2"))).alias("area"))
+    in_scope = F.col("in_region") & F.col("year").between(start_year, end_year)
+    totals = validated.groupBy(*RELEASE, *CLEARING_KEY).agg(
+        F.sum(F.when(in_scope, exact(F.col("area_km2")))).alias("area"),
+        F.count_if(in_scope).alias("_in_scope"))
+    return totals.where(F.col("_in_scope") > 0).drop("_in_scope")
 
 
 def _marked_releases(validated: DataFrame, start_year: int, end_year: int) -> DataFrame:

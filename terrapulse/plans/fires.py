@@ -93,10 +93,10 @@ def load_raw(validated: DataFrame) -> DataFrame:
     depend on how deliveries were grouped into runs, and replaying a delivery
     adds nothing.
     """
-    candidates = validated.where(F.col("in_box")).select(
-        *FIRE_KEY, *DELIVERY_ORDER, "record_id",
-        *[c for c in TYPED_COLUMNS if c not in FIRE_KEY])
-    first = first_per_key(candidates, FIRE_KEY, DELIVERY_ORDER)
+    columns = [*FIRE_KEY, *DELIVERY_ORDER, "record_id",
+               *[c for c in TYPED_COLUMNS if c not in FIRE_KEY]]
+    first = first_per_key(validated, FIRE_KEY, DELIVERY_ORDER, keep=F.col("in_box"),
+                          columns=columns)
     return first.select("record_id", *TYPED_COLUMNS, F.col("landed_at").alias("ingested_at"))
 
 
@@ -116,9 +116,9 @@ def delivery_counts(validated: DataFrame) -> DataFrame:
         F.count_if(~F.col("valid")).alias("rejected"),
         F.count_if(F.col("valid") & ~F.col("in_box")).alias("outside_box"),
         F.count_if(F.col("in_box")).alias("_in_box"))
-    firsts = (validated.where(F.col("in_box"))
-              .groupBy(*FIRE_KEY)
-              .agg(F.min(F.struct(*DELIVERY_ORDER)).alias("_first"))
+    firsts = (validated.groupBy(*FIRE_KEY)
+              .agg(F.min(F.when(F.col("in_box"), F.struct(*DELIVERY_ORDER))).alias("_first"))
+              .where(F.col("_first").isNotNull())
               .groupBy(F.col("_first.delivery").alias("delivery"))
               .agg(F.count(F.lit(1)).alias("loaded")))
     return (per_delivery.join(firsts, "delivery", "left")

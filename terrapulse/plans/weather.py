@@ -141,11 +141,10 @@ def _stations_for_readings(stations: DataFrame) -> DataFrame:
 
 def load_readings(validated: DataFrame, stations: DataFrame) -> DataFrame:
     """First valid reading per station-day of known stations; state from the station."""
-    known = validated.where(F.col("valid")).join(_stations_for_readings(stations),
-                                                 "station_code", "inner")
+    tagged = validated.join(_stations_for_readings(stations), "station_code", "left")
     first = first_per_key(
-        known.select(*READING_KEY, *READING_ORDER, "state", *MEASURE_COLUMNS),
-        READING_KEY, READING_ORDER)
+        tagged, READING_KEY, READING_ORDER, keep=F.col("valid") & F.col("state").isNotNull(),
+        columns=[*READING_KEY, *READING_ORDER, "state", *MEASURE_COLUMNS])
     return first.select("reading_id", "station_code", "measure_date", "state",
                         *MEASURE_COLUMNS, F.col("landed_at").alias("ingested_at"))
 
@@ -183,8 +182,9 @@ def delivery_counts(validated: DataFrame, stations: DataFrame) -> DataFrame:
         F.count_if(F.col("valid") & ~F.coalesce(F.col("_known"), F.lit(False)))
          .alias("unknown_station"),
         F.count_if(known).alias("_candidates"))
-    loaded = (tagged.where(known).groupBy(*READING_KEY)
-              .agg(F.min(F.struct(*READING_ORDER)).alias("_first"))
+    loaded = (tagged.groupBy(*READING_KEY)
+              .agg(F.min(F.when(known, F.struct(*READING_ORDER))).alias("_first"))
+              .where(F.col("_first").isNotNull())
               .groupBy(F.col("_first.delivery").alias("delivery"))
               .agg(F.count(F.lit(1)).alias("loaded")))
     n_loaded = F.coalesce(F.col("loaded"), F.lit(0)).cast("long")
