@@ -31,6 +31,44 @@ QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
     "fires_weekly": (
         ("validated_fire_lines", "raw_fire_table", "staged_fire_table", "weekly_fire_mart"),
         "SELECT * FROM weekly_fire_mart"),
+    "canonical_state": (("resolved_states",), "SELECT * FROM resolved_states"),
+    "validate_clearing": (
+        ("resolved_states", "validated_clearing_features"),
+        "SELECT feature_id, year, state, municipality, area_km2, biome, class_name, errors, "
+        "valid, in_region FROM validated_clearing_features"),
+    "load_clearing_features": (
+        ("resolved_states", "validated_clearing_features", "raw_clearing_table"),
+        "SELECT * FROM raw_clearing_table"),
+    "stage_clearing": (
+        ("resolved_states", "validated_clearing_features", "raw_clearing_table",
+         "staged_clearing_table"),
+        "SELECT * FROM staged_clearing_table"),
+    "clearing_annual": (
+        ("resolved_states", "validated_clearing_features", "raw_clearing_table",
+         "staged_clearing_table", "annual_clearing_mart"),
+        "SELECT * FROM annual_clearing_mart"),
+    "validate_stations": (
+        ("validated_station_entries",),
+        "SELECT catalog_row_id, station_code, station_name, state, latitude, longitude, "
+        "altitude_m, station_type, errors, valid, in_region FROM validated_station_entries"),
+    "load_station_catalog": (
+        ("validated_station_entries", "station_table"), "SELECT * FROM station_table"),
+    "validate_observations": (
+        ("validated_readings",),
+        "SELECT reading_id, station_code, measure_date, temp_max_c, temp_min_c, temp_avg_c, "
+        "precipitation_mm, humidity_pct, wind_speed_ms, errors, valid FROM validated_readings"),
+    "load_weather_readings": (
+        ("validated_station_entries", "station_table", "validated_readings",
+         "raw_observation_table"),
+        "SELECT * FROM raw_observation_table"),
+    "stage_observations": (
+        ("validated_station_entries", "station_table", "validated_readings",
+         "raw_observation_table", "staged_observation_table"),
+        "SELECT * FROM staged_observation_table"),
+    "climate_monthly": (
+        ("validated_station_entries", "station_table", "validated_readings",
+         "raw_observation_table", "staged_observation_table", "climate_monthly_mart"),
+        "SELECT * FROM climate_monthly_mart"),
 }
 
 
