@@ -69,6 +69,24 @@ QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
         ("validated_station_entries", "station_table", "validated_readings",
          "raw_observation_table", "staged_observation_table", "climate_monthly_mart"),
         "SELECT * FROM climate_monthly_mart"),
+    "parse_price_rows": (
+        ("parsed_price_rows",),
+        "SELECT sheet_row_id, product, state_text, date_text, price_text, source_url "
+        "FROM parsed_price_rows"),
+    "validate_prices": (
+        ("parsed_price_rows", "validated_price_rows"),
+        "SELECT sheet_row_id, product, reference_date, state, price_per_sack, price_per_ton, "
+        "unit, source_url, errors, valid, in_region FROM validated_price_rows"),
+    "load_price_workbooks": (
+        ("parsed_price_rows", "validated_price_rows", "raw_price_table"),
+        "SELECT * FROM raw_price_table"),
+    "stage_prices": (
+        ("parsed_price_rows", "validated_price_rows", "raw_price_table", "staged_price_table"),
+        "SELECT * FROM staged_price_table"),
+    "prices_monthly": (
+        ("parsed_price_rows", "validated_price_rows", "raw_price_table", "staged_price_table",
+         "monthly_price_mart"),
+        "SELECT * FROM monthly_price_mart"),
 }
 
 
