@@ -16,6 +16,17 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 # Query name -> (fragments in dependency order, final SELECT over them).
+FIRES = ("validated_fire_lines", "raw_fire_table")
+STATIONS = ("validated_station_entries", "station_table")
+WEEKLY = (*FIRES, "staged_fire_table", "weekly_fire_mart")
+ANNUAL = ("resolved_states", "validated_clearing_features", "raw_clearing_table",
+          "staged_clearing_table", "annual_clearing_mart")
+CLIMATE = (*STATIONS, "validated_readings", "raw_observation_table", "staged_observation_table",
+           "climate_monthly_mart")
+MONTHLY = ("parsed_price_rows", "validated_price_rows", "raw_price_table", "staged_price_table",
+           "monthly_price_mart")
+KPIS = (*WEEKLY, *ANNUAL, *MONTHLY, "headline_indicators")
+
 QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
     "validate_fires": (
         ("validated_fire_lines",),
@@ -87,6 +98,66 @@ QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
         ("parsed_price_rows", "validated_price_rows", "raw_price_table", "staged_price_table",
          "monthly_price_mart"),
         "SELECT * FROM monthly_price_mart"),
+    "delivery_load_counts": (
+        ("validated_fire_lines", "fire_delivery_counts"), "SELECT * FROM fire_delivery_counts"),
+    "fire_density_grid": ((*FIRES, "fire_density_cells"), "SELECT * FROM fire_density_cells"),
+    "strongest_fires": ((*FIRES, "strongest_recent_fires"),
+                        "SELECT * FROM strongest_recent_fires"),
+    "trailing_fire_stats": ((*FIRES, "trailing_fire_window"),
+                            "SELECT * FROM trailing_fire_window"),
+    "fire_state_attribution": ((*FIRES, *STATIONS, "nearest_station_fires"),
+                               "SELECT * FROM nearest_station_fires"),
+    "weekly_fires_by_state": ((*FIRES, *STATIONS, "nearest_station_fires", "weekly_state_fires"),
+                              "SELECT * FROM weekly_state_fires"),
+    "clearing_merge_counts": (
+        ("resolved_states", "validated_clearing_features", "clearing_release_counts"),
+        "SELECT * FROM clearing_release_counts"),
+    "weather_delivery_counts": (
+        (*STATIONS, "validated_readings", "weather_delivery_tallies"),
+        "SELECT * FROM weather_delivery_tallies"),
+    "price_merge_counts": (
+        ("parsed_price_rows", "validated_price_rows", "price_download_counts"),
+        "SELECT * FROM price_download_counts"),
+    "quarantine_summary": (
+        ("validated_fire_lines", "resolved_states", "validated_clearing_features",
+         "validated_station_entries", "validated_readings", "parsed_price_rows",
+         "validated_price_rows", "rejected_rule_counts"),
+        "SELECT * FROM rejected_rule_counts"),
+    "recent_fire_weeks": ((*WEEKLY, "recent_week_listing"), "SELECT * FROM recent_week_listing"),
+    "latest_fire_week": ((*WEEKLY, "newest_fire_week"), "SELECT * FROM newest_fire_week"),
+    "fire_series": (WEEKLY, "SELECT * EXCLUDE (prev_week_fire_count) FROM weekly_fire_mart"),
+    "region_clearing_totals": ((*ANNUAL, "region_total_changes"),
+                               "SELECT * FROM region_total_changes"),
+    "list_clearing": (ANNUAL, "SELECT year, state_code, area_km2, prev_year_area_km2, "
+                              "yoy_change_pct, cumulative_area_km2, rank_within_year "
+                              "FROM annual_clearing_mart"),
+    "state_ranking": ((*ANNUAL, "clearing_state_ranking"), "SELECT * FROM clearing_state_ranking"),
+    "clearing_series": (ANNUAL, "SELECT * FROM annual_clearing_mart"),
+    "list_climate": ((*CLIMATE, "climate_listing"), "SELECT * FROM climate_listing"),
+    "drought_months": ((*CLIMATE, "drought_month_listing"), "SELECT * FROM drought_month_listing"),
+    "climate_series": (CLIMATE, "SELECT year_month, state_code, year, month, avg_temp_max_c, "
+                                "avg_temp_min_c, avg_temp_c, total_precipitation_mm, "
+                                "avg_humidity_pct, dry_days_count, drought_risk_flag, "
+                                "station_count FROM climate_monthly_mart"),
+    "latest_per_series": ((*MONTHLY, "newest_price_per_series"),
+                          "SELECT * FROM newest_price_per_series"),
+    "price_series": ((*MONTHLY, "price_series_with_fallbacks"),
+                     "SELECT * FROM price_series_with_fallbacks"),
+    "kpi_snapshot": (KPIS, "SELECT * FROM headline_indicators"),
+    "kpi_trend_bands": ((*KPIS, "headline_trends"), "SELECT * FROM headline_trends"),
+    "top_alert_state": ((*FIRES, *STATIONS, "nearest_station_fires", "trailing_top_state"),
+                        "SELECT * FROM trailing_top_state"),
+    "fire_threshold_alert": ((*FIRES, *STATIONS, "nearest_station_fires", "trailing_top_state",
+                              "trailing_fire_window", "trailing_alert_row"),
+                             "SELECT * FROM trailing_alert_row"),
+    "drought_month_fires": ((*FIRES, *CLIMATE, "nearest_station_fires", "drought_state_fires"),
+                            "SELECT * FROM drought_state_fires"),
+    "heat_fire_correlation": ((*CLIMATE, *FIRES, "staged_fire_table", "heat_fire_pairs"),
+                              "SELECT * FROM heat_fire_pairs"),
+    "price_clearing_correlation": ((*MONTHLY, *ANNUAL, "price_clearing_pairs"),
+                                   "SELECT * FROM price_clearing_pairs"),
+    "cap_stations": ((*STATIONS, "validated_readings", "raw_observation_table"),
+                     "SELECT * FROM raw_observation_table"),
 }
 
 
@@ -98,6 +169,7 @@ def fragment(name: str) -> str:
 
 def statement(name: str) -> str:
     parts, final = QUERIES[name]
+    parts = tuple(dict.fromkeys(parts))
     ctes = ",\n".join(f"{p} AS (\n{fragment(p)}\n)" for p in parts)
     return f"WITH {ctes}\n{final}"
 
