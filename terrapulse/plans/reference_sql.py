@@ -158,6 +158,21 @@ QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
                                    "SELECT * FROM price_clearing_pairs"),
     "cap_stations": ((*STATIONS, "validated_readings", "raw_observation_table"),
                      "SELECT * FROM raw_observation_table"),
+    "stream_ingest_fires": (FIRES, "SELECT * FROM raw_fire_table"),
+    "stream_weekly_fires": (WEEKLY, "SELECT * EXCLUDE (prev_week_fire_count, wow_change_pct) "
+                                    "FROM weekly_fire_mart"),
+    "stream_trailing_alert": ((*FIRES, "trailing_daily_alerts"),
+                              "SELECT * FROM trailing_daily_alerts"),
+    "stream_ingest_clearing": (ANNUAL[:3], "SELECT * FROM raw_clearing_table"),
+    "stream_ingest_weather": ((*STATIONS, "validated_readings", "raw_observation_table"),
+                              "SELECT * FROM raw_observation_table"),
+    "stream_ingest_prices": (MONTHLY[:3], "SELECT * FROM raw_price_table"),
+    "check_not_null": ((*KPIS, *CLIMATE, "declared_not_null_checks"),
+                       "SELECT * FROM declared_not_null_checks"),
+    "check_accepted_values": ((*KPIS, "declared_accepted_value_checks"),
+                              "SELECT * FROM declared_accepted_value_checks"),
+    "check_unique": ((*KPIS, *CLIMATE, "declared_unique_repeats"),
+                     "SELECT * FROM declared_unique_repeats"),
 }
 
 
