@@ -18,15 +18,34 @@ Rule = tuple[str, Column]
 
 
 def error_list(rules: Sequence[Rule]) -> Column:
-    """array<string> of the names of failed rules, in rule order."""
+    """array<string> of the names of failed rules, in rule order.
+
+    ``array_except`` with a NULL-only array drops the passing rules and, unlike
+    a lambda filter, keeps the projection inside whole-stage code generation.
+    Rule names are distinct, so its de-duplication never merges two failures.
+    """
+    names = [name for name, _ in rules]
+    if len(set(names)) != len(names):
+        raise ValueError("rule names must be distinct")
     flagged = [F.when(F.coalesce(failed, F.lit(False)), F.lit(name)) for name, failed in rules]
-    return F.array_compact(F.array(*flagged))
+    return F.array_except(F.array(*flagged), F.array(F.lit(None).cast("string")))
+
+
+def all_pass(rules: Sequence[Rule]) -> Column:
+    """True when no rule fails; computed without building the error array."""
+    any_failed = F.lit(False)
+    for _, failed in rules:
+        any_failed = any_failed | F.coalesce(failed, F.lit(False))
+    return ~any_failed
 
 
 def with_errors(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``errors`` and ``valid`` columns."""
-    return (df.withColumn("errors", error_list(rules))
-              .withColumn("valid", F.size("errors") == 0))
+    """Add ``errors`` and ``valid`` columns.
+
+    ``valid`` does not read ``errors``, so plans that only need validity (loads,
+    counts) never build the array.
+    """
+    return df.withColumn("errors", error_list(rules)).withColumn("valid", all_pass(rules))
 
 
 def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:

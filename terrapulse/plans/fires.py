@@ -86,18 +86,24 @@ def quarantine(validated: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------- load
 
-def load_raw(validated: DataFrame) -> DataFrame:
+def load_raw(validated: DataFrame, payload: tuple[str, ...] | None = None) -> DataFrame:
     """Raw fire table: in-box detections, one per natural key, first copy winning.
 
     First means smallest (landed_at, delivery, line_no), so the result does not
     depend on how deliveries were grouped into runs, and replaying a delivery
-    adds nothing.
+    adds nothing. ``payload`` narrows the carried columns for jobs that need
+    only a few of them (the winning copy is the same; less data is shuffled).
     """
-    columns = [*FIRE_KEY, *DELIVERY_ORDER, "record_id",
-               *[c for c in TYPED_COLUMNS if c not in FIRE_KEY]]
+    carried = [c for c in TYPED_COLUMNS if c not in FIRE_KEY and (payload is None or c in payload)]
+    columns = [*FIRE_KEY, *DELIVERY_ORDER, "record_id", *carried]
     first = first_per_key(validated, FIRE_KEY, DELIVERY_ORDER, keep=F.col("in_box"),
                           columns=columns)
-    return first.select("record_id", *TYPED_COLUMNS, F.col("landed_at").alias("ingested_at"))
+    kept = [c for c in TYPED_COLUMNS if c in FIRE_KEY or c in carried]
+    return first.select("record_id", *kept, F.col("landed_at").alias("ingested_at"))
+
+
+def _raw_with(spark: SparkSession, tables_dir: str, payload: tuple[str, ...]) -> DataFrame:
+    return load_raw(validate_lines(landed.fire_lines(spark, tables_dir)), payload)
 
 
 def load_fire_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,10 +209,20 @@ def weekly_mart(staged: DataFrame, threshold: int = params.WEEKLY_FIRE_THRESHOLD
     return with_week_change(weekly_counts(staged, threshold))
 
 
+def slim_stage(raw: DataFrame) -> DataFrame:
+    """The staged columns the weekly roll-up reads, from a narrow raw frame."""
+    return raw.select(
+        F.col("acq_date").alias("acquired_date"),
+        F.col("frp").alias("fire_radiative_power_mw"),
+        decode(F.col("confidence"), CONFIDENCE_LABELS).alias("detection_confidence"),
+        decode(F.col("daynight"), DAYNIGHT_LABELS).alias("day_or_night"))
+
+
 def fires_weekly(spark: SparkSession, tables_dir: str,
                  threshold: int = params.WEEKLY_FIRE_THRESHOLD) -> DataFrame:
-    """Weekly fire mart."""
-    return weekly_mart(stage_fires(spark, tables_dir), threshold)
+    """Weekly fire mart (carries only the columns the roll-up reads)."""
+    raw = _raw_with(spark, tables_dir, ("confidence", "daynight", "frp"))
+    return weekly_mart(slim_stage(raw), threshold)
 
 
 # --------------------------------------------------------------------- reads
@@ -265,7 +281,8 @@ def strongest(raw: DataFrame, as_of: date, days: int = params.MAP_DAYS,
 
 def strongest_fires(spark: SparkSession, tables_dir: str, as_of: date = params.REPORT_DATE,
                     days: int = params.MAP_DAYS, n: int = params.MAP_POINTS) -> DataFrame:
-    return strongest(load_fire_detections(spark, tables_dir), as_of, days, n)
+    return strongest(_raw_with(spark, tables_dir, ("frp", "confidence", "daynight")),
+                     as_of, days, n)
 
 
 def density_grid(raw: DataFrame, cell: float = params.GRID_CELL_DEG) -> DataFrame:
@@ -285,7 +302,7 @@ def density_grid(raw: DataFrame, cell: float = params.GRID_CELL_DEG) -> DataFram
 
 def fire_density_grid(spark: SparkSession, tables_dir: str,
                       cell: float = params.GRID_CELL_DEG) -> DataFrame:
-    return density_grid(load_fire_detections(spark, tables_dir), cell)
+    return density_grid(_raw_with(spark, tables_dir, ("frp",)), cell)
 
 
 def trailing_stats(raw: DataFrame, as_of: date, days: int = params.TRAILING_DAYS) -> DataFrame:
@@ -301,4 +318,4 @@ def trailing_stats(raw: DataFrame, as_of: date, days: int = params.TRAILING_DAYS
 
 def trailing_fire_stats(spark: SparkSession, tables_dir: str, as_of: date = params.REPORT_DATE,
                         days: int = params.TRAILING_DAYS) -> DataFrame:
-    return trailing_stats(load_fire_detections(spark, tables_dir), as_of, days)
+    return trailing_stats(_raw_with(spark, tables_dir, ("frp", "confidence")), as_of, days)

@@ -109,8 +109,38 @@ def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted_values_report(produced_tables(spark, tables_dir))
 
 
+def materialized_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Every checked table, each raw table computed once.
+
+    Raw tables are checkpointed to the session's checkpoint folder (reliable
+    storage, lineage cut), so the checks that fan out from them read files
+    instead of re-running validation and merges once per check; staging and
+    marts are cheap derivations of them.
+    """
+    from terrapulse.sources import landed
+    raw_fires = fires.load_fire_detections(spark, tables_dir).checkpoint()
+    staged_fires = fires.stage(raw_fires)
+    staged_clearing = clearing.stage(clearing.load_clearing_features(spark, tables_dir).checkpoint())
+    staged_obs = weather.stage(weather.load_weather_readings(spark, tables_dir).checkpoint())
+    rows = landed.price_rows(spark, tables_dir)
+    raw_prices = prices.merge_rows(prices.validate_parsed(prices.parse_rows(rows)),
+                                   landed.price_fallbacks(spark, tables_dir), rows).checkpoint()
+    staged_prices = prices.stage(raw_prices)
+    return {
+        "load_fire_detections": raw_fires,
+        "stage_fires": staged_fires,
+        "fires_weekly": fires.weekly_mart(staged_fires),
+        "stage_clearing": staged_clearing,
+        "clearing_annual": clearing.annual_mart(staged_clearing),
+        "stage_observations": staged_obs,
+        "climate_monthly": weather.climate_mart(staged_obs),
+        "stage_prices": staged_prices,
+        "prices_monthly": prices.monthly_mart(staged_prices),
+    }
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return full_report(produced_tables(spark, tables_dir))
+    return full_report(materialized_tables(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- quarantine
