@@ -61,3 +61,46 @@ def replay(marked: DataFrame, key: Sequence[str], order: Sequence[str],
                       *[F.col(f"_last.{c}").alias(c) for c in replaced],
                       *[F.col(f"_first.{c}").alias(c) for c in kept],
                       "ingested_at")
+
+
+def collapse_groups(rows: DataFrame, key: Sequence[str], group: Sequence[str], row_order: str,
+                    compared: Sequence[str], kept: Sequence[str]) -> DataFrame:
+    """Reduce each (key, group) to its first and last row and an inner-change flag.
+
+    A group (one delivery) may hold many rows of one key; replaying them one by
+    one needs their order, but the replay only depends on the group's first
+    values, last values and whether the values changed inside the group (two
+    distinct values in a sequence imply a change between neighbours, so
+    ``min != max`` of the compared struct detects it). All three are partial
+    aggregates, so a key holding a large share of the rows is reduced map-side
+    and the replay window sees one version per delivery.
+    """
+    vals = F.struct(*[F.col(c) for c in compared])
+    first = F.min(F.struct(F.col(row_order).alias("_o"), *[F.col(c) for c in [*compared, *kept]]))
+    last = F.max(F.struct(F.col(row_order).alias("_o"), *[F.col(c) for c in compared]))
+    agg = rows.groupBy(*key, *group).agg(first.alias("_first_row"), last.alias("_last_row"),
+                                         F.min(vals).alias("_lo"), F.max(vals).alias("_hi"))
+    return agg.select(
+        *key, *group,
+        *[F.col(f"_first_row.{c}").alias(f"first_{c}") for c in compared],
+        *[F.col(f"_first_row.{c}").alias(c) for c in kept],
+        *[F.col(f"_last_row.{c}").alias(c) for c in compared],
+        (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("changed_inside"))
+
+
+def mark_group_changes(groups: DataFrame, key: Sequence[str], order: Sequence[str],
+                       compared: Sequence[str]) -> DataFrame:
+    """``is_insert``/``is_change`` per collapsed group, in group order.
+
+    A group changes the row when its first values differ from the previous
+    group's last values or when its values changed inside it.
+    """
+    w = Window.partitionBy(*key).orderBy(*order)
+    out = groups.withColumn("_n", F.row_number().over(w))
+    same = None
+    for c in compared:
+        cond = F.col(f"first_{c}").eqNullSafe(F.lag(c).over(w))
+        same = cond if same is None else same & cond
+    return (out.withColumn("is_insert", F.col("_n") == 1)
+               .withColumn("is_change", (F.col("_n") > 1) & (~same | F.col("changed_inside")))
+               .drop("_n"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from terrapulse.functions import exact, month_start
-from terrapulse.operators.history import mark_changes, replay
+from terrapulse.operators.history import mark_changes, mark_group_changes, replay
 from terrapulse.plans import clearing, fires, params, prices, weather
 from terrapulse.sources.warehouse import Warehouse
 
@@ -39,7 +39,8 @@ def _quarantine(wh: Warehouse, source: str, validated: DataFrame, id_col: str) -
     rejected = validated.where(F.size("errors") > 0)
     existing = wh.read(f"quarantine/{source}")
     if existing is not None:
-        rejected = rejected.join(existing.select(id_col), id_col, "left_anti")
+        rejected = rejected.join(existing.select(id_col), id_col, "left_anti") \
+                           .select(*validated.columns)
     obs = Observation(f"quarantine_{source}")
     wh.append(f"quarantine/{source}", rejected.observe(obs, F.count(F.lit(1)).alias("n")))
     return int(obs.get["n"])
@@ -48,7 +49,7 @@ def _quarantine(wh: Warehouse, source: str, validated: DataFrame, id_col: str) -
 def _append_new(wh: Warehouse, name: str, rows: DataFrame, key, partition: str) -> int:
     existing = wh.read(name)
     if existing is not None:
-        rows = rows.join(existing.select(*key), list(key), "left_anti")
+        rows = rows.join(existing.select(*key), list(key), "left_anti").select(*rows.columns)
     obs = Observation(name.replace("/", "_"))
     wh.append(name, rows.observe(obs, F.count(F.lit(1)).alias("n")), partition_by=[partition])
     return int(obs.get["n"])
@@ -70,7 +71,7 @@ def load_fire_batch(wh: Warehouse, lines: DataFrame) -> LoadResult:
 
 def read_raw_fires(wh: Warehouse) -> DataFrame | None:
     raw = wh.read(RAW_FIRES)
-    return None if raw is None else raw.drop("acq_month")
+    return None if raw is None else raw.select("record_id", *fires.TYPED_COLUMNS, "ingested_at")
 
 
 def load_weather_batch(wh: Warehouse, rows: DataFrame, stations: DataFrame) -> LoadResult:
@@ -85,7 +86,7 @@ def load_weather_batch(wh: Warehouse, rows: DataFrame, stations: DataFrame) -> L
 
 def read_raw_observations(wh: Warehouse) -> DataFrame | None:
     raw = wh.read(RAW_OBSERVATIONS)
-    return None if raw is None else raw.drop("measure_month")
+    return None if raw is None else raw.select(*weather.RAW_COLUMNS)
 
 
 # ------------------------------------------------------------------ versioned
@@ -158,30 +159,24 @@ def merge_prices(stored: DataFrame | None, validated: DataFrame, fallbacks: Data
                  latest_landing) -> DataFrame:
     """Stored prices merged with the batch's rows, fallbacks recomputed.
 
-    Stored workbook rows enter the replay as first versions; fallback rows are
-    rebuilt for products that still have no workbook row at all.
+    Stored workbook rows enter the replay as the first download version of
+    their key; fallback rows are rebuilt for products that still have no
+    workbook row at all.
     """
-    order = ("_seq", "landed_at", "source_url", "row_no")
-    batch = validated.where(F.col("in_region")).select(
-        F.lit(1).alias("_seq"), *prices.PRICE_KEY, "landed_at", "source_url", "row_no",
-        "price_per_sack", "price_per_ton", "unit")
+    versions = prices.download_versions(validated).withColumn("_seq", F.lit(1))
     if stored is not None:
         old = stored.where(~F.col("is_fallback")).select(
-            F.lit(0).alias("_seq"), *prices.PRICE_KEY, F.col("ingested_at").alias("landed_at"),
-            "source_url", F.lit(0).alias("row_no"), "price_per_sack", "price_per_ton", "unit")
-        batch = old.unionByName(batch)
-    marked = mark_changes(batch, prices.PRICE_KEY, order, ["price_per_sack", "price_per_ton"])
-    merged = replay(marked, prices.PRICE_KEY, order, ["price_per_sack", "price_per_ton"],
-                    ["unit", "source_url"], "landed_at")
-    merged = merged.select(*prices.PRICE_KEY, "price_per_sack", "price_per_ton", "unit",
-                           "source_url", F.lit(False).alias("is_fallback"), "ingested_at")
-    have = merged.select("product").distinct()
-    extra = (fallbacks.join(have, "product", "left_anti")
-             .select("product", "reference_date", "state", "price_per_sack",
-                     F.lit(None).cast("double").alias("price_per_ton"), "unit",
-                     F.lit(None).cast("string").alias("source_url"),
-                     F.lit(True).alias("is_fallback"), latest_landing.alias("ingested_at")))
-    return merged.unionByName(extra)
+            *prices.PRICE_KEY, F.col("ingested_at").alias("landed_at"), "source_url",
+            *[F.col(c).alias(f"first_{c}") for c in prices.PRICES], "unit",
+            *prices.PRICES, F.lit(False).alias("changed_inside"), F.lit(0).alias("_seq"))
+        versions = old.unionByName(versions)
+    order = ("_seq", *prices.DOWNLOAD)
+    marked = mark_group_changes(versions, prices.PRICE_KEY, order, prices.PRICES)
+    merged = replay(marked, prices.PRICE_KEY, order, replaced=list(prices.PRICES),
+                    kept=["unit", "source_url"], stamp="landed_at")
+    merged = merged.select(*prices.PRICE_KEY, *prices.PRICES, "unit", "source_url",
+                           F.lit(False).alias("is_fallback"), "ingested_at")
+    return prices.with_fallbacks(merged, fallbacks, latest_landing)
 
 
 def load_price_batch(wh: Warehouse, rows: DataFrame, fallbacks: DataFrame) -> LoadResult:

@@ -17,7 +17,8 @@ from terrapulse.functions import (exact, is_blank, month_start, normalize_produc
                                   rounded, surrogate_key)
 from terrapulse.functions.labels import EXPECTED_PRODUCTS, REGION_STATES
 from terrapulse.functions.parsing import strip_space
-from terrapulse.operators.history import mark_changes, replay
+from terrapulse.operators.history import (collapse_groups, mark_changes, mark_group_changes,
+                                          replay)
 from terrapulse.operators.timeseries import latest_per_series, with_previous
 from terrapulse.operators.validation import with_errors
 from terrapulse.sources import landed
@@ -124,25 +125,46 @@ def _marked_rows(validated: DataFrame) -> DataFrame:
     return mark_changes(candidates, PRICE_KEY, ROW_ORDER, ["price_per_sack", "price_per_ton"])
 
 
+DOWNLOAD = ("landed_at", "source_url")
+PRICES = ("price_per_sack", "price_per_ton")
+
+
+def download_versions(validated: DataFrame) -> DataFrame:
+    """In-region rows collapsed to one version per (key, download)."""
+    in_region = validated.where(F.col("in_region"))
+    return collapse_groups(in_region, PRICE_KEY, DOWNLOAD, "row_no", PRICES, ["unit"])
+
+
+def replay_downloads(versions: DataFrame) -> DataFrame:
+    """Final price rows from download versions: last prices, first unit and source,
+    stamped by the last download that inserted the key or changed a price."""
+    marked = mark_group_changes(versions, PRICE_KEY, DOWNLOAD, PRICES)
+    merged = replay(marked, PRICE_KEY, DOWNLOAD, replaced=list(PRICES),
+                    kept=["unit", "source_url"], stamp="landed_at")
+    return merged.select(*PRICE_KEY, *PRICES, "unit", "source_url",
+                         F.lit(False).alias("is_fallback"), "ingested_at")
+
+
+def with_fallbacks(merged: DataFrame, fallbacks: DataFrame, latest_landing) -> DataFrame:
+    """Append flagged fallback rows for products with no workbook row at all."""
+    have = merged.select("product").distinct()
+    extra = (fallbacks.join(have, "product", "left_anti")
+             .select("product", "reference_date", "state", "price_per_sack",
+                     F.lit(None).cast("double").alias("price_per_ton"), "unit",
+                     F.lit(None).cast("string").alias("source_url"),
+                     F.lit(True).alias("is_fallback"), latest_landing.alias("ingested_at")))
+    return merged.unionByName(extra)
+
+
 def merge_rows(validated: DataFrame, fallbacks: DataFrame, landed_rows: DataFrame) -> DataFrame:
     """Raw price table: replayed workbook rows plus flagged fallback rows.
 
     Fallback rows are added only for products with no candidate row at all;
     they carry the latest landing time of the workbook table.
     """
-    merged = replay(_marked_rows(validated), PRICE_KEY, ROW_ORDER,
-                    replaced=["price_per_sack", "price_per_ton"],
-                    kept=["unit", "source_url"], stamp="landed_at")
-    merged = merged.select(*PRICE_KEY, "price_per_sack", "price_per_ton", "unit", "source_url",
-                           F.lit(False).alias("is_fallback"), "ingested_at")
-    loaded_products = validated.where(F.col("in_region")).select("product").distinct()
+    merged = replay_downloads(download_versions(validated))
     latest = landed_rows.agg(F.max("landed_at")).scalar()
-    extra = (fallbacks.join(loaded_products, "product", "left_anti")
-             .select("product", "reference_date", "state", "price_per_sack",
-                     F.lit(None).cast("double").alias("price_per_ton"), "unit",
-                     F.lit(None).cast("string").alias("source_url"),
-                     F.lit(True).alias("is_fallback"), latest.alias("ingested_at")))
-    return merged.unionByName(extra)
+    return with_fallbacks(merged, fallbacks, latest)
 
 
 def load_price_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
