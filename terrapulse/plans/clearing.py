@@ -164,24 +164,32 @@ def state_years(staged: DataFrame) -> DataFrame:
 def annual_mart(staged: DataFrame) -> DataFrame:
     """State rows with change, running total and rank, plus one region row per year.
 
-    The region total sums the already rounded state areas. The state-year
-    aggregate feeds both branches; it is tiny (years x states).
+    One ``rollup(year, state_code)`` over the rounded state-year areas yields
+    both the state rows (a sum of one rounded value) and the region totals (the
+    sum of the already rounded state areas), so the clearing chain runs once.
+    The windows then work per state series, the region being its own series.
     """
     base = state_years(staged)
-    states = with_previous(base, ["state_code"], "year", "area_km2", "prev_year_area_km2",
-                           "yoy_change_pct")
-    states = with_running_total(states, ["state_code"], "year", "area_km2",
-                                "cumulative_area_km2")
-    states = with_rank_desc(states, ["year"], "area_km2", "rank_within_year")
-    totals = (base.groupBy("year")
-              .agg(F.round(F.sum(exact(F.col("area_km2"))), 2).cast("double").alias("area_km2")))
-    totals = with_previous(totals, [], "year", "area_km2", "prev_year_area_km2")
-    totals = totals.select(
-        "year", F.lit(REGION_TOTAL).alias("state_code"), "area_km2", "prev_year_area_km2",
-        F.lit(None).cast("double").alias("cumulative_area_km2"),
-        F.lit(None).cast("double").alias("yoy_change_pct"),
-        F.lit(0).alias("rank_within_year"))
-    return states.select(*ANNUAL_COLUMNS).unionByName(totals.select(*ANNUAL_COLUMNS))
+    rolled = (base.rollup("year", "state_code")
+              .agg(F.sum(exact(F.col("area_km2"))).alias("_area"),
+                   F.grouping("state_code").alias("_region"))
+              .where(F.col("year").isNotNull() & (F.grouping_id() < 3)))
+    rows = rolled.select(
+        "year",
+        F.when(F.col("_region") == 1, F.lit(REGION_TOTAL)).otherwise(F.col("state_code"))
+        .alias("state_code"),
+        F.round(F.col("_area"), 2).cast("double").alias("area_km2"),
+        (F.col("_region") == 1).alias("_is_region"))
+    rows = with_previous(rows, ["state_code"], "year", "area_km2", "prev_year_area_km2",
+                         "yoy_change_pct")
+    rows = with_running_total(rows, ["state_code"], "year", "area_km2", "cumulative_area_km2")
+    rows = with_rank_desc(rows, ["year", "_is_region"], "area_km2", "rank_within_year")
+    region = F.col("_is_region")
+    return rows.select(
+        "year", "state_code", "area_km2", "prev_year_area_km2",
+        F.when(~region, F.col("cumulative_area_km2")).alias("cumulative_area_km2"),
+        F.when(~region, F.col("yoy_change_pct")).alias("yoy_change_pct"),
+        F.when(region, F.lit(0)).otherwise(F.col("rank_within_year")).alias("rank_within_year"))
 
 
 def clearing_annual(spark: SparkSession, tables_dir: str) -> DataFrame:
