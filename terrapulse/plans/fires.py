@@ -102,7 +102,8 @@ def load_raw(validated: DataFrame, payload: tuple[str, ...] | None = None) -> Da
     return first.select("record_id", *kept, F.col("landed_at").alias("ingested_at"))
 
 
-def _raw_with(spark: SparkSession, tables_dir: str, payload: tuple[str, ...]) -> DataFrame:
+def raw_columns(spark: SparkSession, tables_dir: str, payload: tuple[str, ...]) -> DataFrame:
+    """The raw fire table carrying only the natural key and ``payload``."""
     return load_raw(validate_lines(landed.fire_lines(spark, tables_dir)), payload)
 
 
@@ -221,7 +222,7 @@ def slim_stage(raw: DataFrame) -> DataFrame:
 def fires_weekly(spark: SparkSession, tables_dir: str,
                  threshold: int = params.WEEKLY_FIRE_THRESHOLD) -> DataFrame:
     """Weekly fire mart (carries only the columns the roll-up reads)."""
-    raw = _raw_with(spark, tables_dir, ("confidence", "daynight", "frp"))
+    raw = raw_columns(spark, tables_dir, ("confidence", "daynight", "frp"))
     return weekly_mart(slim_stage(raw), threshold)
 
 
@@ -281,7 +282,7 @@ def strongest(raw: DataFrame, as_of: date, days: int = params.MAP_DAYS,
 
 def strongest_fires(spark: SparkSession, tables_dir: str, as_of: date = params.REPORT_DATE,
                     days: int = params.MAP_DAYS, n: int = params.MAP_POINTS) -> DataFrame:
-    return strongest(_raw_with(spark, tables_dir, ("frp", "confidence", "daynight")),
+    return strongest(raw_columns(spark, tables_dir, ("frp", "confidence", "daynight")),
                      as_of, days, n)
 
 
@@ -302,7 +303,7 @@ def density_grid(raw: DataFrame, cell: float = params.GRID_CELL_DEG) -> DataFram
 
 def fire_density_grid(spark: SparkSession, tables_dir: str,
                       cell: float = params.GRID_CELL_DEG) -> DataFrame:
-    return density_grid(_raw_with(spark, tables_dir, ("frp",)), cell)
+    return density_grid(raw_columns(spark, tables_dir, ("frp",)), cell)
 
 
 def trailing_stats(raw: DataFrame, as_of: date, days: int = params.TRAILING_DAYS) -> DataFrame:
@@ -318,4 +319,4 @@ def trailing_stats(raw: DataFrame, as_of: date, days: int = params.TRAILING_DAYS
 
 def trailing_fire_stats(spark: SparkSession, tables_dir: str, as_of: date = params.REPORT_DATE,
                         days: int = params.TRAILING_DAYS) -> DataFrame:
-    return trailing_stats(_raw_with(spark, tables_dir, ("frp", "confidence")), as_of, days)
+    return trailing_stats(raw_columns(spark, tables_dir, ("frp", "confidence")), as_of, days)

@@ -71,9 +71,9 @@ def weekly_refresh(spark: SparkSession, tables_dir: str, warehouse_root: str | N
         "prices_monthly": monthly,
     }))
     stations = wh.latest(loads.RAW_STATIONS)
-    stats = fires.trailing_stats(raw_fires, as_of)
-    leader = attribution.top_state(attribution.attribute(raw_fires, stations), as_of)
-    alert = attribution.threshold_alert(stats, leader)
+    attributed = attribution.attribute(raw_fires, stations,
+                                       (*attribution.POINT_COLUMNS, "frp", "confidence"))
+    alert = attribution.trailing_alert(attributed, as_of)
     wh.append("log/alerts", alert)
     produced = {
         "mart/fires_weekly": weekly, "mart/clearing_annual": annual,
