@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -47,12 +48,26 @@ def _quarantine(wh: Warehouse, source: str, validated: DataFrame, id_col: str) -
 
 
 def _append_new(wh: Warehouse, name: str, rows: DataFrame, key, partition: str) -> int:
+    """Append rows whose key the table lacks.
+
+    The batch is persisted (recomputed from lineage if an executor is lost),
+    its partition values are read, and only those stored partitions are
+    scanned for existing keys: a weekly batch touches a few months, never the
+    whole history.
+    """
     existing = wh.read(name)
-    if existing is not None:
-        rows = rows.join(existing.select(*key), list(key), "left_anti").select(*rows.columns)
-    obs = Observation(name.replace("/", "_"))
-    wh.append(name, rows.observe(obs, F.count(F.lit(1)).alias("n")), partition_by=[partition])
-    return int(obs.get["n"])
+    batch = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if existing is not None:
+            touched = [r[0] for r in batch.select(partition).distinct().collect()]
+            on = [*key, partition]
+            stored = existing.where(F.col(partition).isin(touched)).select(*on)
+            batch = batch.join(stored, on, "left_anti").select(*rows.columns)
+        obs = Observation(name.replace("/", "_"))
+        wh.append(name, batch.observe(obs, F.count(F.lit(1)).alias("n")), partition_by=[partition])
+        return int(obs.get["n"])
+    finally:
+        rows.unpersist()
 
 
 # ---------------------------------------------------------------- append-only
