@@ -320,3 +320,20 @@ def trailing_stats(raw: DataFrame, as_of: date, days: int = params.TRAILING_DAYS
 def trailing_fire_stats(spark: SparkSession, tables_dir: str, as_of: date = params.REPORT_DATE,
                         days: int = params.TRAILING_DAYS) -> DataFrame:
     return trailing_stats(raw_columns(spark, tables_dir, ("frp", "confidence")), as_of, days)
+
+
+def daily_alerts(raw: DataFrame, days: int = params.TRAILING_DAYS,
+                 threshold: int = params.TRAILING_FIRE_THRESHOLD) -> DataFrame:
+    """Every date whose trailing window [d - days, d] exceeds the threshold.
+
+    The batch form of the streaming daily alert (same sliding-window
+    aggregate), for backfills and audits of past alerts.
+    """
+    from terrapulse.streaming.fire_rollups import trailing_rollup
+    return trailing_rollup(raw, days, threshold).where(F.col("total_fires") > F.lit(threshold))
+
+
+def trailing_alert_history(spark: SparkSession, tables_dir: str,
+                           days: int = params.TRAILING_DAYS,
+                           threshold: int = params.TRAILING_FIRE_THRESHOLD) -> DataFrame:
+    return daily_alerts(raw_columns(spark, tables_dir, ("frp", "confidence")), days, threshold)

@@ -158,6 +158,10 @@ QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
                                    "SELECT * FROM price_clearing_pairs"),
     "cap_stations": ((*STATIONS, "validated_readings", "raw_observation_table"),
                      "SELECT * FROM raw_observation_table"),
+    "trailing_alert_history": ((*FIRES, "trailing_daily_alerts"),
+                               "SELECT * FROM trailing_daily_alerts"),
+    "station_coverage": ((*STATIONS, "validated_readings", "raw_observation_table",
+                          "station_month_coverage"), "SELECT * FROM station_month_coverage"),
     "stream_ingest_fires": (FIRES, "SELECT * FROM raw_fire_table"),
     "stream_weekly_fires": (WEEKLY, "SELECT * EXCLUDE (prev_week_fire_count, wow_change_pct) "
                                     "FROM weekly_fire_mart"),

@@ -335,3 +335,49 @@ def series(mart: DataFrame, state: str | None = None) -> DataFrame:
 
 def climate_series(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     return series(climate_monthly(spark, tables_dir), state)
+
+
+# ------------------------------------------------------------------ coverage
+
+COVERAGE_COLUMNS = ("year_month", "state_code", "stations", "reporting_stations",
+                    "station_days", "expected_station_days", "coverage_pct",
+                    "rejected_readings")
+
+
+def coverage(validated: DataFrame, raw: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per month and state: how much of the station network reported.
+
+    stations counts the merged catalog's stations of the state; station-days
+    are kept readings; expected station-days are stations times days in the
+    month; rejected readings are landed readings of the state's stations,
+    dated in the month, that failed validation. Months are those with any
+    landed reading of the state's stations.
+    """
+    codes = small_side(stations.select("station_code", F.col("state").alias("state_code")))
+    per_state = codes.groupBy("state_code").agg(F.count(F.lit(1)).alias("stations"))
+    landed_rows = (validated.where(F.col("measure_date").isNotNull())
+                   .join(codes, "station_code", "inner")
+                   .groupBy(month_start(F.col("measure_date")).alias("year_month"), "state_code")
+                   .agg(F.count_if(~F.col("valid")).alias("rejected_readings")))
+    kept = (raw.groupBy(month_start(F.col("measure_date")).alias("year_month"),
+                        F.upper(F.col("state")).alias("state_code"))
+            .agg(F.count_distinct("station_code").alias("reporting_stations"),
+                 F.count(F.lit(1)).alias("station_days")))
+    joined = (landed_rows.join(kept, ["year_month", "state_code"], "left")
+              .join(per_state, "state_code", "inner"))
+    expected = F.col("stations") * F.dayofmonth(F.last_day(F.col("year_month")))
+    station_days = F.coalesce(F.col("station_days"), F.lit(0).cast("long"))
+    return joined.select(
+        "year_month", "state_code", "stations",
+        F.coalesce(F.col("reporting_stations"), F.lit(0).cast("long")).alias("reporting_stations"),
+        station_days.alias("station_days"),
+        expected.cast("long").alias("expected_station_days"),
+        rounded(F.try_divide(exact(station_days) * F.lit(100), exact(expected)), 1)
+        .alias("coverage_pct"),
+        "rejected_readings")
+
+
+def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    stations = load_station_catalog(spark, tables_dir)
+    validated = validate_reading_rows(landed.weather_rows(spark, tables_dir))
+    return coverage(validated, load_readings(validated, stations), stations)
