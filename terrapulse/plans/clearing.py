@@ -8,7 +8,7 @@ release that inserted it or last changed its area.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrapulse.functions import (canonical_state, decode, exact, parse_decimal, parse_integer,
@@ -130,6 +130,25 @@ def clearing_merge_counts(spark: SparkSession, tables_dir: str,
                         start_year, end_year)
 
 
+def release_changes(validated: DataFrame, start_year: int = params.CLEARING_START_YEAR,
+                    end_year: int = params.CLEARING_END_YEAR) -> DataFrame:
+    """Every key whose area a release changed, with the area before and after."""
+    totals = release_totals(validated, start_year, end_year)
+    w = Window.partitionBy(*CLEARING_KEY).orderBy(*RELEASE)
+    versions = totals.withColumn("_prev", F.lag("area").over(w))
+    return (versions.where(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("area")))
+            .select("delivery", "landed_at", *CLEARING_KEY,
+                    F.col("_prev").cast("double").alias("previous_area_km2"),
+                    F.col("area").cast("double").alias("area_km2")))
+
+
+def clearing_release_changes(spark: SparkSession, tables_dir: str,
+                             start_year: int = params.CLEARING_START_YEAR,
+                             end_year: int = params.CLEARING_END_YEAR) -> DataFrame:
+    return release_changes(validate_features(landed.clearing_features(spark, tables_dir)),
+                           start_year, end_year)
+
+
 # ------------------------------------------------------------------- staging
 
 def stage(raw: DataFrame) -> DataFrame:

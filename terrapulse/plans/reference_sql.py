@@ -158,6 +158,9 @@ QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
                                    "SELECT * FROM price_clearing_pairs"),
     "cap_stations": ((*STATIONS, "validated_readings", "raw_observation_table"),
                      "SELECT * FROM raw_observation_table"),
+    "clearing_release_changes": (
+        ("resolved_states", "validated_clearing_features", "clearing_area_revisions"),
+        "SELECT * FROM clearing_area_revisions"),
     "trailing_alert_history": ((*FIRES, "trailing_daily_alerts"),
                                "SELECT * FROM trailing_daily_alerts"),
     "station_coverage": ((*STATIONS, "validated_readings", "raw_observation_table",
