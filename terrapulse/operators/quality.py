@@ -12,8 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REPORT_COLUMNS = ("table_name", "column_name", "check", "failures", "passed")
-
 
 def _unpivot_counts(agg: DataFrame, table_name: str, labels: Sequence[tuple[str, str, str]]) -> DataFrame:
     """labels: (alias in agg, column_name, check) -> rows of the report shape."""

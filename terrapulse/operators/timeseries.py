@@ -54,14 +54,3 @@ def latest_per_series(df: DataFrame, series: Sequence[str], period: str,
     packed = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(period))
     return (df.groupBy(*series).agg(packed.alias("_latest"))
               .select(*series, *[F.col(f"_latest.{c}").alias(c) for c in columns]))
-
-
-def latest_row(df: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
-    """A one-row frame holding the named columns of the newest row; NULLs when empty.
-
-    Carries a ``_one`` column so several such rows can be joined on it.
-    """
-    packed = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(period))
-    return (df.agg(packed.alias("_latest"), F.count(F.lit(1)).alias("_rows"))
-              .select(F.lit(1).alias("_one"), "_rows",
-                      *[F.col(f"_latest.{c}").alias(c) for c in columns]))

@@ -48,11 +48,6 @@ def with_errors(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.withColumn("errors", error_list(rules)).withColumn("valid", all_pass(rules))
 
 
-def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, rejected rows) of a frame carrying ``valid``."""
-    return df.where(F.col("valid")), df.where(~F.col("valid"))
-
-
 def rule_counts(validated: DataFrame, source: str) -> DataFrame:
     """(source, rule, rejected_rows): rows whose errors name each rule.
 

@@ -51,21 +51,6 @@ ACCEPTED = {
 }
 
 
-def produced_tables(spark: SparkSession, tables_dir: str) -> dict[str, Callable[[], DataFrame]]:
-    """Lazy builders of every table a check is declared on."""
-    return {
-        "load_fire_detections": lambda: fires.load_fire_detections(spark, tables_dir),
-        "stage_fires": lambda: fires.stage_fires(spark, tables_dir),
-        "fires_weekly": lambda: fires.fires_weekly(spark, tables_dir),
-        "stage_clearing": lambda: clearing.stage_clearing(spark, tables_dir),
-        "clearing_annual": lambda: clearing.clearing_annual(spark, tables_dir),
-        "stage_observations": lambda: weather.stage_observations(spark, tables_dir),
-        "climate_monthly": lambda: weather.climate_monthly(spark, tables_dir),
-        "stage_prices": lambda: prices.stage_prices(spark, tables_dir),
-        "prices_monthly": lambda: prices.prices_monthly(spark, tables_dir),
-    }
-
-
 def _resolve(tables: Mapping[str, DataFrame | Callable[[], DataFrame]], name: str) -> DataFrame:
     t = tables[name]
     return t() if callable(t) else t
@@ -98,15 +83,15 @@ def full_report(tables) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return not_null_report(produced_tables(spark, tables_dir))
+    return not_null_report(materialized_tables(spark, tables_dir))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repeated_value_report(produced_tables(spark, tables_dir))
+    return repeated_value_report(materialized_tables(spark, tables_dir))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return accepted_values_report(produced_tables(spark, tables_dir))
+    return accepted_values_report(materialized_tables(spark, tables_dir))
 
 
 def materialized_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

@@ -20,7 +20,6 @@ from terrapulse.operators.joins import small_side
 from terrapulse.operators.validation import with_errors
 from terrapulse.sources import landed
 
-SNAPSHOT = ("landed_at", "delivery")
 STATION_COLUMNS = ("station_code", "station_name", "state", "latitude", "longitude",
                    "altitude_m", "station_type")
 READING_KEY = ("station_code", "measure_date")

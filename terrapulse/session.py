@@ -8,7 +8,6 @@ the session has none (as in tests).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,15 +71,6 @@ def local_path(uri: str) -> str:
     return uri
 
 
-def is_local(uri: str) -> bool:
-    return uri.startswith("file:") or uri.startswith("/") or "://" not in uri
-
-
-def default_parallelism_hint() -> int:
-    return os.cpu_count() or 8
-
-
-
 def send_by_value(module) -> None:
     """Serialize a module's functions by value when they run on executors.
 
