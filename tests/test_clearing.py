@@ -111,3 +111,23 @@ def test_listing_filters_and_ranking_limit(spark, sf001):
     series = clearing.series(annual).collect()
     first_year = [r for r in series if r.year == series[0].year]
     assert first_year[0].state_code == "BR_CERRADO"
+
+
+def test_headline_row_keeps_missing_prices_as_null(spark):
+    from datetime import date
+    from decimal import Decimal
+    annual = _annual(spark, [(2020, "GO", Decimal(200)), (2021, "GO", Decimal(210))])
+    weekly = spark.createDataFrame([(date(2024, 9, 2), 10, 8, 25.0, False, 12.5)],
+                                   "week_start date, fire_count long, prev_week_fire_count long, "
+                                   "wow_change_pct double, alert_threshold_exceeded boolean, "
+                                   "total_frp_mw double")
+    monthly = spark.createDataFrame([], "reference_month date, product string, state_code string, "
+                                    "avg_price_per_sack_brl double, mom_change_pct double")
+    rows = kpis.snapshot(spark, weekly, annual, monthly).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.latest_deforestation_year, r.deforestation_yoy_pct, r.soja_price_brl_sc,
+            r.milho_mom_pct) == (2021, 5.0, None, None)
+    bands = kpis.trend_bands(kpis.snapshot(spark, weekly, annual, monthly)).first()
+    assert (bands.fires_trend, bands.clearing_trend, bands.soja_trend) == ("rising", "rising", "steady")
+    assert abs(bands.clearing_vs_yardstick - 210 / 5765) < 1e-12
