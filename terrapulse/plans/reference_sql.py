@@ -161,6 +161,8 @@ QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
     "clearing_release_changes": (
         ("resolved_states", "validated_clearing_features", "clearing_area_revisions"),
         "SELECT * FROM clearing_area_revisions"),
+    "alert_state_history": ((*FIRES, *STATIONS, "nearest_station_fires", "daily_alert_states"),
+                            "SELECT * FROM daily_alert_states"),
     "trailing_alert_history": ((*FIRES, "trailing_daily_alerts"),
                                "SELECT * FROM trailing_daily_alerts"),
     "station_coverage": ((*STATIONS, "validated_readings", "raw_observation_table",
