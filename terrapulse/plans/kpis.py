@@ -1,9 +1,10 @@
 """Headline indicators and their trend bands.
 
-The snapshot combines four independent "latest row" reads. Each is a global
-aggregate (``max_by`` over its period), so it is exactly one struct; they are
-combined as scalar subqueries rather than joined, and the row exists only when
-the fire and clearing reads found something.
+The snapshot combines independent "latest row" reads: the newest fire week,
+the newest region clearing year, and one read of both Goiás price series. Each
+is a global aggregate (``max_by`` over its period), so it is exactly one
+struct; they are combined as scalar subqueries rather than joined, and the row
+exists only when the fire and clearing reads found something.
 """
 
 from __future__ import annotations
@@ -37,11 +38,13 @@ def snapshot(spark: SparkSession, weekly: DataFrame, annual: DataFrame, monthly:
                     "alert_threshold_exceeded", "total_frp_mw"])
     region = _latest(annual.where(F.col("state_code") == clearing.REGION_TOTAL), "year",
                      ["year", "area_km2", "prev_year_area_km2"])
-    go = monthly.where(F.col("state_code") == "GO")
-    soja = _latest(go.where(F.col("product") == "soja"), "reference_month",
-                   ["avg_price_per_sack_brl", "mom_change_pct"])
-    milho = _latest(go.where(F.col("product") == "milho"), "reference_month",
-                    ["avg_price_per_sack_brl", "mom_change_pct"])
+    go = monthly.where((F.col("state_code") == "GO") & F.col("product").isin("soja", "milho"))
+    price = F.struct("avg_price_per_sack_brl", "mom_change_pct")
+    month = F.col("reference_month")
+    both = go.agg(F.struct(
+        F.max_by(price, F.when(F.col("product") == "soja", month)).alias("soja"),
+        F.max_by(price, F.when(F.col("product") == "milho", month)).alias("milho"))).scalar()
+    soja, milho = both.getField("soja"), both.getField("milho")
     row = spark.range(1).select(fire.alias("f"), region.alias("c"), soja.alias("s"),
                                 milho.alias("m"))
     return row.where(F.col("f").isNotNull() & F.col("c").isNotNull()).select(
