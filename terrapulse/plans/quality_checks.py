@@ -97,20 +97,35 @@ def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def materialized_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """Every checked table, each raw table computed once.
 
-    Raw tables are checkpointed to the session's checkpoint folder (reliable
-    storage, lineage cut), so the checks that fan out from them read files
-    instead of re-running validation and merges once per check; staging and
-    marts are cheap derivations of them.
+    Raw tables are written once as Parquet under the session's shared
+    checkpoint folder (lineage cut), so the checks that fan out from them read
+    columnar files instead of re-running validation and merges once per check;
+    staging and marts are cheap derivations of them.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from terrapulse.session import work_root
     from terrapulse.sources import landed
-    raw_fires = fires.load_fire_detections(spark, tables_dir).checkpoint()
-    staged_fires = fires.stage(raw_fires)
-    staged_clearing = clearing.stage(clearing.load_clearing_features(spark, tables_dir).checkpoint())
-    staged_obs = weather.stage(weather.load_weather_readings(spark, tables_dir).checkpoint())
+    from terrapulse.sources.warehouse import materialize
+    root = work_root(spark, "quality")
     rows = landed.price_rows(spark, tables_dir)
-    raw_prices = prices.merge_rows(prices.validate_parsed(prices.parse_rows(rows)),
-                                   landed.price_fallbacks(spark, tables_dir), rows).checkpoint()
-    staged_prices = prices.stage(raw_prices)
+    raw = {
+        "fires": fires.load_fire_detections(spark, tables_dir),
+        "clearing": clearing.load_clearing_features(spark, tables_dir),
+        "observations": weather.load_weather_readings(spark, tables_dir),
+        "prices": prices.merge_rows(prices.validate_parsed(prices.parse_rows(rows)),
+                                    landed.price_fallbacks(spark, tables_dir), rows),
+    }
+    # The four raw tables are independent jobs; submitting them together lets
+    # the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=len(raw)) as pool:
+        futures = {k: pool.submit(materialize, df, f"{root}/{k}") for k, df in raw.items()}
+        done = {k: f.result() for k, f in futures.items()}
+    raw_fires = done["fires"]
+    staged_fires = fires.stage(raw_fires)
+    staged_clearing = clearing.stage(done["clearing"])
+    staged_obs = weather.stage(done["observations"])
+    staged_prices = prices.stage(done["prices"])
     return {
         "load_fire_detections": raw_fires,
         "stage_fires": staged_fires,

@@ -86,3 +86,14 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+
+
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write a frame to a new Parquet folder and read it back (lineage cut).
+
+    Used where one computed table feeds many downstream aggregates: they read
+    columnar files instead of re-running its plan. ``folder`` must not exist;
+    take it from the shared work folder so executors and retries can read it.
+    """
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
