@@ -2,9 +2,9 @@
 
 The snapshot combines independent "latest row" reads: the newest fire week,
 the newest region clearing year, and one read of both Goiás price series. Each
-is a global aggregate (``max_by`` over its period), so it is exactly one
-struct; they are combined as scalar subqueries rather than joined, and the row
-exists only when the fire and clearing reads found something.
+is a global aggregate (``max_by`` over its period), so it is exactly one row;
+the rows are stacked and collapsed rather than joined, and the snapshot exists
+only when the fire and clearing reads found something.
 """
 
 from __future__ import annotations
@@ -26,27 +26,34 @@ KPI_COLUMNS = ("latest_fire_week", "latest_week_fires", "prev_week_fire_count",
 DEFAULT_GENERATED_AT = datetime(2024, 9, 10, 0, 0, 0)
 
 
-def _latest(df: DataFrame, period: str, columns) -> Column:
+def _latest(df: DataFrame, period: str, columns, name: str) -> DataFrame:
     packed = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(period))
-    return df.agg(packed).scalar()
+    return df.agg(packed.alias(name))
 
 
 def snapshot(spark: SparkSession, weekly: DataFrame, annual: DataFrame, monthly: DataFrame,
              generated_at: datetime = DEFAULT_GENERATED_AT) -> DataFrame:
     fire = _latest(weekly, "week_start",
                    ["week_start", "fire_count", "prev_week_fire_count", "wow_change_pct",
-                    "alert_threshold_exceeded", "total_frp_mw"])
+                    "alert_threshold_exceeded", "total_frp_mw"], "f")
     region = _latest(annual.where(F.col("state_code") == clearing.REGION_TOTAL), "year",
-                     ["year", "area_km2", "prev_year_area_km2"])
+                     ["year", "area_km2", "prev_year_area_km2"], "c")
     go = monthly.where((F.col("state_code") == "GO") & F.col("product").isin("soja", "milho"))
     price = F.struct("avg_price_per_sack_brl", "mom_change_pct")
     month = F.col("reference_month")
-    both = go.agg(F.struct(
-        F.max_by(price, F.when(F.col("product") == "soja", month)).alias("soja"),
-        F.max_by(price, F.when(F.col("product") == "milho", month)).alias("milho"))).scalar()
-    soja, milho = both.getField("soja"), both.getField("milho")
-    row = spark.range(1).select(fire.alias("f"), region.alias("c"), soja.alias("s"),
-                                milho.alias("m"))
+    both = go.agg(F.max_by(price, F.when(F.col("product") == "soja", month)).alias("s"),
+                  F.max_by(price, F.when(F.col("product") == "milho", month)).alias("m"))
+    # Each read is one row; stacking them and taking the one non-NULL value per
+    # column combines them without a join, and their stages run side by side.
+    parts = [fire, region, both]
+    fields = [(c, f.schema[c].dataType) for f in parts for c in f.columns]
+
+    def widen(frame: DataFrame) -> DataFrame:
+        return frame.select(*[F.col(c) if c in frame.columns else F.lit(None).cast(t).alias(c)
+                              for c, t in fields])
+
+    stacked = widen(fire).unionByName(widen(region)).unionByName(widen(both))
+    row = stacked.agg(*[F.max(c).alias(c) for c, _ in fields])
     return row.where(F.col("f").isNotNull() & F.col("c").isNotNull()).select(
         F.col("f.week_start").alias("latest_fire_week"),
         F.col("f.fire_count").alias("latest_week_fires"),
