@@ -6,7 +6,7 @@ WITH per_state AS (
   GROUP BY ALL
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY d ORDER BY (state IS NULL), n DESC, state) AS r,
-         sum(n) OVER (PARTITION BY d) AS total
+         CAST(sum(n) OVER (PARTITION BY d) AS BIGINT) AS total
   FROM per_state
 )
 SELECT d - 7 AS window_start, d AS window_end, total AS total_fires,
