@@ -86,10 +86,23 @@ def _marked_releases(validated: DataFrame, start_year: int, end_year: int) -> Da
 
 
 def merge_releases(validated: DataFrame, start_year: int = params.CLEARING_START_YEAR,
-                   end_year: int = params.CLEARING_END_YEAR) -> DataFrame:
-    """Raw clearing table after replaying every release in landing order."""
-    merged = replay(_marked_releases(validated, start_year, end_year), CLEARING_KEY, RELEASE,
-                    replaced=["area"], kept=[], stamp="landed_at")
+                   end_year: int = params.CLEARING_END_YEAR,
+                   stored: DataFrame | None = None) -> DataFrame:
+    """Raw clearing table after replaying every release in landing order.
+
+    ``stored`` is the raw table of earlier runs: each stored row enters the
+    replay as the first version of its key, so its stamp survives unless a
+    release changes the area.
+    """
+    order = ("_seq", *RELEASE)
+    versions = release_totals(validated, start_year, end_year).withColumn("_seq", F.lit(1))
+    if stored is not None:
+        old = stored.select(F.lit(0).alias("_seq"), F.col("ingested_at").alias("landed_at"),
+                            F.lit("").alias("delivery"), *CLEARING_KEY,
+                            exact(F.col("area_km2")).alias("area"))
+        versions = old.unionByName(versions)
+    marked = mark_changes(versions, CLEARING_KEY, order, ["area"])
+    merged = replay(marked, CLEARING_KEY, order, replaced=["area"], kept=[], stamp="landed_at")
     return merged.select(*CLEARING_KEY, F.col("area").cast("double").alias("area_km2"),
                          F.lit("Cerrado").alias("biome"), F.lit("d").alias("class_name"),
                          "ingested_at")

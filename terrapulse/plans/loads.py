@@ -16,8 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from terrapulse.functions import exact, month_start
-from terrapulse.operators.history import mark_changes, mark_group_changes, replay
+from terrapulse.functions import month_start
 from terrapulse.plans import clearing, fires, params, prices, weather
 from terrapulse.sources.warehouse import Warehouse
 
@@ -26,7 +25,6 @@ RAW_OBSERVATIONS = "raw/observations"
 RAW_CLEARING = "raw/clearing"
 RAW_STATIONS = "raw/stations"
 RAW_PRICES = "raw/prices"
-_EPOCH = "0001-01-01 00:00:00"
 
 
 @dataclass
@@ -106,101 +104,26 @@ def read_raw_observations(wh: Warehouse) -> DataFrame | None:
 
 # ------------------------------------------------------------------ versioned
 
-def merge_clearing(stored: DataFrame | None, validated: DataFrame,
-                   start_year: int, end_year: int) -> DataFrame:
-    """Stored raw clearing rows merged with the batch's releases.
-
-    The stored row enters the replay as the first version of its key, so its
-    stamp survives unless a release changes the area.
-    """
-    order = ("_seq", "landed_at", "delivery")
-    versions = (clearing.release_totals(validated, start_year, end_year)
-                .withColumn("_seq", F.lit(1)))
-    if stored is not None:
-        old = stored.select(F.lit(0).alias("_seq"), F.col("ingested_at").alias("landed_at"),
-                            F.lit("").alias("delivery"), *clearing.CLEARING_KEY,
-                            exact(F.col("area_km2")).alias("area"))
-        versions = old.unionByName(versions)
-    marked = mark_changes(versions, clearing.CLEARING_KEY, order, ["area"])
-    merged = replay(marked, clearing.CLEARING_KEY, order, ["area"], [], "landed_at")
-    return merged.select(*clearing.CLEARING_KEY,
-                         F.col("area").cast("double").alias("area_km2"),
-                         F.lit("Cerrado").alias("biome"), F.lit("d").alias("class_name"),
-                         "ingested_at")
-
-
 def load_clearing_batch(wh: Warehouse, features: DataFrame,
                         start_year: int = params.CLEARING_START_YEAR,
                         end_year: int = params.CLEARING_END_YEAR) -> LoadResult:
     validated = clearing.validate_features(features)
     rejected = _quarantine(wh, "clearing", validated, "feature_id")
-    merged = merge_clearing(wh.latest(RAW_CLEARING), validated, start_year, end_year)
+    merged = clearing.merge_releases(validated, start_year, end_year, wh.latest(RAW_CLEARING))
     out = wh.publish(RAW_CLEARING, merged)
     return LoadResult("clearing", out.count(), rejected)
 
 
-def merge_stations(stored: DataFrame | None, validated: DataFrame) -> DataFrame:
-    """Stored stations merged with the batch's catalog snapshots."""
-    entries = validated.where(F.col("in_region")).select(
-        F.lit(1).alias("_seq"), "landed_at", "delivery", "catalog_row_id", "station_code",
-        "station_name", "state", "latitude", "longitude", "altitude_m", "station_type")
-    if stored is not None:
-        old = stored.select(F.lit(0).alias("_seq"), F.lit(_EPOCH).cast("timestamp").alias("landed_at"),
-                            F.lit("").alias("delivery"), F.lit(0).cast("long").alias("catalog_row_id"),
-                            *weather.STATION_COLUMNS)
-        entries = old.unionByName(entries)
-    latest = F.max(F.struct("_seq", "landed_at", "delivery", "catalog_row_id", "station_name",
-                            "latitude", "longitude"))
-    first = F.min(F.struct("_seq", "landed_at", "delivery",
-                           (-F.col("catalog_row_id")).alias("neg_id"),
-                           "state", "altitude_m", "station_type"))
-    agg = entries.groupBy("station_code").agg(latest.alias("_last"), first.alias("_first"))
-    return agg.select("station_code", F.col("_last.station_name").alias("station_name"),
-                      F.col("_first.state").alias("state"),
-                      F.col("_last.latitude").alias("latitude"),
-                      F.col("_last.longitude").alias("longitude"),
-                      F.col("_first.altitude_m").alias("altitude_m"),
-                      F.col("_first.station_type").alias("station_type"))
-
-
 def load_station_batch(wh: Warehouse, entries: DataFrame) -> LoadResult:
     validated = weather.validate_station_entries(entries)
     rejected = _quarantine(wh, "stations", validated, "catalog_row_id")
-    out = wh.publish(RAW_STATIONS, merge_stations(wh.latest(RAW_STATIONS), validated))
+    out = wh.publish(RAW_STATIONS, weather.merge_snapshots(validated, wh.latest(RAW_STATIONS)))
     return LoadResult("stations", out.count(), rejected)
 
 
-def merge_prices(stored: DataFrame | None, validated: DataFrame, fallbacks: DataFrame,
-                 latest_landing) -> DataFrame:
-    """Stored prices merged with the batch's rows, fallbacks recomputed.
-
-    Stored workbook rows enter the replay as the first download version of
-    their key; fallback rows are rebuilt for products that still have no
-    workbook row at all.
-    """
-    versions = prices.download_versions(validated).withColumn("_seq", F.lit(1))
-    if stored is not None:
-        old = stored.where(~F.col("is_fallback")).select(
-            *prices.PRICE_KEY, F.col("ingested_at").alias("landed_at"), "source_url",
-            *[F.col(c).alias(f"first_{c}") for c in prices.PRICES], "unit",
-            *prices.PRICES, F.lit(False).alias("changed_inside"), F.lit(0).alias("_seq"))
-        versions = old.unionByName(versions)
-    order = ("_seq", *prices.DOWNLOAD)
-    marked = mark_group_changes(versions, prices.PRICE_KEY, order, prices.PRICES)
-    merged = replay(marked, prices.PRICE_KEY, order, replaced=list(prices.PRICES),
-                    kept=["unit", "source_url"], stamp="landed_at")
-    merged = merged.select(*prices.PRICE_KEY, *prices.PRICES, "unit", "source_url",
-                           F.lit(False).alias("is_fallback"), "ingested_at")
-    return prices.with_fallbacks(merged, fallbacks, latest_landing)
-
-
 def load_price_batch(wh: Warehouse, rows: DataFrame, fallbacks: DataFrame) -> LoadResult:
     validated = prices.validate_parsed(prices.parse_rows(rows))
     rejected = _quarantine(wh, "prices", validated, "sheet_row_id")
-    stored = wh.latest(RAW_PRICES)
-    landing = rows.select("landed_at")
-    if stored is not None:
-        landing = landing.unionByName(stored.select(F.col("ingested_at").alias("landed_at")))
-    latest_landing = landing.agg(F.max("landed_at")).scalar()
-    out = wh.publish(RAW_PRICES, merge_prices(stored, validated, fallbacks, latest_landing))
+    merged = prices.merge_rows(validated, fallbacks, rows, wh.latest(RAW_PRICES))
+    out = wh.publish(RAW_PRICES, merged)
     return LoadResult("prices", out.count(), rejected)

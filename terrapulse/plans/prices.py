@@ -138,8 +138,9 @@ def download_versions(validated: DataFrame) -> DataFrame:
 def replay_downloads(versions: DataFrame) -> DataFrame:
     """Final price rows from download versions: last prices, first unit and source,
     stamped by the last download that inserted the key or changed a price."""
-    marked = mark_group_changes(versions, PRICE_KEY, DOWNLOAD, PRICES)
-    merged = replay(marked, PRICE_KEY, DOWNLOAD, replaced=list(PRICES),
+    order = ("_seq", *DOWNLOAD)
+    marked = mark_group_changes(versions, PRICE_KEY, order, PRICES)
+    merged = replay(marked, PRICE_KEY, order, replaced=list(PRICES),
                     kept=["unit", "source_url"], stamp="landed_at")
     return merged.select(*PRICE_KEY, *PRICES, "unit", "source_url",
                          F.lit(False).alias("is_fallback"), "ingested_at")
@@ -156,15 +157,26 @@ def with_fallbacks(merged: DataFrame, fallbacks: DataFrame, latest_landing) -> D
     return merged.unionByName(extra)
 
 
-def merge_rows(validated: DataFrame, fallbacks: DataFrame, landed_rows: DataFrame) -> DataFrame:
+def merge_rows(validated: DataFrame, fallbacks: DataFrame, landed_rows: DataFrame,
+               stored: DataFrame | None = None) -> DataFrame:
     """Raw price table: replayed workbook rows plus flagged fallback rows.
 
-    Fallback rows are added only for products with no candidate row at all;
-    they carry the latest landing time of the workbook table.
+    ``stored`` is the raw table of earlier runs: its workbook rows enter the
+    replay as the first download version of their key. Fallback rows are
+    rebuilt for products with no workbook row at all; they carry the latest
+    landing time seen so far.
     """
-    merged = replay_downloads(download_versions(validated))
-    latest = landed_rows.agg(F.max("landed_at")).scalar()
-    return with_fallbacks(merged, fallbacks, latest)
+    versions = download_versions(validated).withColumn("_seq", F.lit(1))
+    landing = landed_rows.select("landed_at")
+    if stored is not None:
+        old = stored.where(~F.col("is_fallback")).select(
+            *PRICE_KEY, F.col("ingested_at").alias("landed_at"), "source_url",
+            *[F.col(c).alias(f"first_{c}") for c in PRICES], "unit", *PRICES,
+            F.lit(False).alias("changed_inside"), F.lit(0).alias("_seq"))
+        versions = old.unionByName(versions)
+        landing = landing.unionByName(stored.select(F.col("ingested_at").alias("landed_at")))
+    merged = replay_downloads(versions)
+    return with_fallbacks(merged, fallbacks, landing.agg(F.max("landed_at")).scalar())
 
 
 def load_price_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:

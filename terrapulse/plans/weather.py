@@ -69,20 +69,28 @@ def validate_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return v.select("catalog_row_id", *STATION_COLUMNS, "errors", "valid", "in_region")
 
 
-def merge_snapshots(validated: DataFrame) -> DataFrame:
+def merge_snapshots(validated: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Current station table after applying catalog snapshots in landing order.
 
     Within a snapshot the greatest catalog_row_id wins. Ordering by
     (landed_at, delivery, catalog_row_id) makes the last entry of the last
     snapshot the maximum and the winning entry of the first snapshot the
-    minimum of (landed_at, delivery, -catalog_row_id).
+    minimum of (landed_at, delivery, -catalog_row_id). ``stored`` is the station
+    table of earlier runs; its rows come before every snapshot.
     """
-    ok = validated.where(F.col("in_region"))
-    latest = F.max(F.struct("landed_at", "delivery", "catalog_row_id", "station_name",
+    entries = validated.where(F.col("in_region")).select(
+        F.lit(1).alias("_seq"), "landed_at", "delivery", "catalog_row_id", *STATION_COLUMNS)
+    if stored is not None:
+        old = stored.select(F.lit(0).alias("_seq"), F.lit(None).cast("timestamp").alias("landed_at"),
+                            F.lit("").alias("delivery"), F.lit(0).cast("long").alias("catalog_row_id"),
+                            *STATION_COLUMNS)
+        entries = old.unionByName(entries)
+    latest = F.max(F.struct("_seq", "landed_at", "delivery", "catalog_row_id", "station_name",
                             "latitude", "longitude"))
-    first = F.min(F.struct("landed_at", "delivery", (-F.col("catalog_row_id")).alias("neg_id"),
+    first = F.min(F.struct("_seq", "landed_at", "delivery",
+                           (-F.col("catalog_row_id")).alias("neg_id"),
                            "state", "altitude_m", "station_type"))
-    agg = ok.groupBy("station_code").agg(latest.alias("_last"), first.alias("_first"))
+    agg = entries.groupBy("station_code").agg(latest.alias("_last"), first.alias("_first"))
     return agg.select(
         "station_code",
         F.col("_last.station_name").alias("station_name"),
