@@ -131,3 +131,10 @@ def test_quality_report_equals_its_parts(spark, sf0001):
     unique = report.where(F.col("check") == "unique")
     assert unique.count() == 5 and unique.where(~F.col("passed")).count() == \
         quality_checks.check_unique(spark, sf0001).select("table_name", "column_name").distinct().count()
+
+
+def test_command_line_runs_a_job(spark, sf0001):
+    from terrapulse.__main__ import main
+    out = os.path.join(tempfile.mkdtemp(prefix="terrapulse-cli-"), "weekly")
+    assert main(["run", "fires.fires_weekly", sf0001, "--out", out]) == 0
+    assert _same(spark.read.parquet(out), fires.fires_weekly(spark, sf0001))
