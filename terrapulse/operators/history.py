@@ -104,3 +104,39 @@ def mark_group_changes(groups: DataFrame, key: Sequence[str], order: Sequence[st
     return (out.withColumn("is_insert", F.col("_n") == 1)
                .withColumn("is_change", (F.col("_n") > 1) & (~same | F.col("changed_inside")))
                .drop("_n"))
+
+
+def change_counts(rows: DataFrame, key: Sequence[str], group: Sequence[str], row_order: str,
+                  compared: Sequence[str], bucket_rows: int = 100_000) -> DataFrame:
+    """Per (key, group): rows, whether the group inserted the key, and how many
+    rows changed the compared values (NULL counting as a value).
+
+    Rows are replayed in (group, row_order) order. A key's rows inside one
+    group are split into buckets of consecutive ``row_order`` values, so no
+    window holds more than ``bucket_rows`` rows however hot the key: changes
+    inside a bucket come from a window over the bucket, changes at bucket and
+    group boundaries from a window over the (few) bucket summaries of the key.
+    """
+    vals = F.struct(*[F.col(c) for c in compared])
+    bucket = F.floor(F.col(row_order) / F.lit(bucket_rows)).cast("long").alias("_bucket")
+    b = rows.select(*key, *group, F.col(row_order), bucket, vals.alias("_v"))
+    inner_w = Window.partitionBy(*key, *group, "_bucket").orderBy(row_order)
+    inner = b.withColumn("_inner_change",
+                         F.lag("_v").over(inner_w).isNotNull()
+                         & ~F.col("_v").eqNullSafe(F.lag("_v").over(inner_w)))
+    summary = inner.groupBy(*key, *group, "_bucket").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("_inner_change")).alias("_inner"),
+        F.min(F.struct(F.col(row_order).alias("o"), F.col("_v").alias("v"))).alias("_first"),
+        F.max(F.struct(F.col(row_order).alias("o"), F.col("_v").alias("v"))).alias("_last"))
+    outer_w = Window.partitionBy(*key).orderBy(*group, "_bucket")
+    prev_last = F.lag(F.col("_last.v")).over(outer_w)
+    first_in_key = F.row_number().over(outer_w) == 1
+    marked = summary.select(
+        *key, *group, "_rows", "_inner",
+        first_in_key.cast("int").alias("_insert"),
+        (~first_in_key & ~F.col("_first.v").eqNullSafe(prev_last)).cast("int").alias("_edge"))
+    return marked.groupBy(*key, *group).agg(
+        F.sum("_rows").alias("rows"),
+        F.max("_insert").alias("inserted"),
+        (F.sum("_inner") + F.sum("_edge")).alias("changed"))

@@ -17,7 +17,7 @@ from terrapulse.functions import (exact, is_blank, month_start, normalize_produc
                                   rounded, surrogate_key)
 from terrapulse.functions.labels import EXPECTED_PRODUCTS, REGION_STATES
 from terrapulse.functions.parsing import strip_space
-from terrapulse.operators.history import (collapse_groups, mark_changes, mark_group_changes,
+from terrapulse.operators.history import (change_counts, collapse_groups, mark_group_changes,
                                           replay)
 from terrapulse.operators.timeseries import latest_per_series, with_previous
 from terrapulse.operators.validation import with_errors
@@ -119,11 +119,6 @@ def validate_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------- merge
 
-def _marked_rows(validated: DataFrame) -> DataFrame:
-    candidates = validated.where(F.col("in_region")).select(
-        *PRICE_KEY, *ROW_ORDER, "price_per_sack", "price_per_ton", "unit")
-    return mark_changes(candidates, PRICE_KEY, ROW_ORDER, ["price_per_sack", "price_per_ton"])
-
 
 DOWNLOAD = ("landed_at", "source_url")
 PRICES = ("price_per_sack", "price_per_ton")
@@ -187,21 +182,29 @@ def load_price_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_counts(validated: DataFrame) -> DataFrame:
     """Per download (workbook, landed_at): rows, rejected, out_of_region, inserted,
-    changed and unchanged."""
+    changed and unchanged.
+
+    Row-level changes are counted by ``change_counts``, which splits a key's
+    rows in one download into bounded buckets, so a hot key never lands whole
+    in one window partition.
+    """
     per_download = validated.groupBy("source_url", "landed_at").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~F.col("valid")).alias("rejected"),
         F.count_if(F.col("valid") & ~F.col("in_region")).alias("out_of_region"))
-    marked = _marked_rows(validated).groupBy("source_url", "landed_at").agg(
-        F.count_if(F.col("is_insert")).alias("inserted"),
-        F.count_if(F.col("is_change")).alias("changed"),
-        F.count_if(~F.col("is_insert") & ~F.col("is_change")).alias("unchanged"))
+    in_region = validated.where(F.col("in_region"))
+    outcomes = (change_counts(in_region, PRICE_KEY, DOWNLOAD, "row_no", PRICES)
+                .groupBy("source_url", "landed_at")
+                .agg(F.sum("rows").alias("_rows"), F.sum("inserted").alias("inserted"),
+                     F.sum("changed").alias("changed")))
     zero = F.lit(0).cast("long")
-    return (per_download.join(marked, ["source_url", "landed_at"], "left")
-            .select(F.col("source_url").alias("workbook"), "landed_at", "rows", "rejected",
-                    "out_of_region",
-                    *[F.coalesce(F.col(c), zero).alias(c)
-                      for c in ("inserted", "changed", "unchanged")]))
+    joined = per_download.join(outcomes, ["source_url", "landed_at"], "left")
+    inserted = F.coalesce(F.col("inserted"), zero).cast("long")
+    changed = F.coalesce(F.col("changed"), zero).cast("long")
+    return joined.select(
+        F.col("source_url").alias("workbook"), "landed_at", "rows", "rejected", "out_of_region",
+        inserted.alias("inserted"), changed.alias("changed"),
+        (F.coalesce(F.col("_rows"), zero) - inserted - changed).cast("long").alias("unchanged"))
 
 
 def price_merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

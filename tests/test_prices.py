@@ -96,3 +96,21 @@ def test_series_fills_expected_products(spark, sf001):
         [(date(2024, 5, 1), True, 120.0)]
     none_missing = prices.series_with_fallbacks(spark, mart, fallbacks, product="soja")
     assert none_missing.where(F.col("is_fallback")).count() == 0
+
+
+def test_change_counts_do_not_depend_on_bucket_size(spark, sf001):
+    from terrapulse.operators.history import change_counts
+    validated = prices.validate_price_rows(spark, sf001).where(F.col("in_region"))
+    big = change_counts(validated, prices.PRICE_KEY, prices.DOWNLOAD, "row_no", prices.PRICES)
+    tiny = change_counts(validated, prices.PRICE_KEY, prices.DOWNLOAD, "row_no", prices.PRICES,
+                         bucket_rows=2)
+    assert big.exceptAll(tiny).count() == 0 and tiny.exceptAll(big).count() == 0
+
+
+def test_changes_inside_one_download_are_counted_per_row(spark):
+    t = datetime(2024, 1, 10)
+    hdr = ["uf", "data", "preco"]
+    rows = sheet(spark, [(i, "s.xlsx", "soja", t, i + 2, hdr, ["GO", "2024-01-01", p])
+                         for i, p in enumerate(["100", "100", "110", "100", "100", "0"])])
+    counts = prices.merge_counts(prices.validate_parsed(prices.parse_rows(rows))).first()
+    assert (counts.rows, counts.inserted, counts.changed, counts.unchanged) == (6, 1, 3, 2)
