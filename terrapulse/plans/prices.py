@@ -24,7 +24,6 @@ from terrapulse.operators.validation import with_errors
 from terrapulse.sources import landed
 
 PRICE_KEY = ("product", "reference_date", "state")
-ROW_ORDER = ("landed_at", "source_url", "row_no")
 RAW_COLUMNS = ("product", "reference_date", "state", "price_per_sack", "price_per_ton", "unit",
                "source_url", "is_fallback", "ingested_at")
 SACK_UNIT = "R$/sc 60kg"
