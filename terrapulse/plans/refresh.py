@@ -74,6 +74,11 @@ def weekly_refresh(spark: SparkSession, tables_dir: str, warehouse_root: str | N
     attributed = attribution.attribute(raw_fires, stations,
                                        (*attribution.POINT_COLUMNS, "frp", "confidence"))
     alert = attribution.trailing_alert(attributed, as_of)
+    raised = wh.read("log/alerts")
+    if raised is not None:
+        # A rerun of the same week raises nothing new.
+        window = ["week_start", "week_end", "threshold"]
+        alert = alert.join(raised.select(*window), window, "left_anti").select(*alert.columns)
     wh.append("log/alerts", alert)
     produced = {
         "mart/fires_weekly": weekly, "mart/clearing_annual": annual,

@@ -81,6 +81,11 @@ def test_weekly_run_is_repeatable(spark, sf0001):
     assert first["mart/fires_weekly"] == again["mart/fires_weekly"]
     assert again["log/load_runs"] == 5
     assert first["mart/kpis"] == 1
+    from terrapulse.sources.warehouse import Warehouse
+    from terrapulse.plans import attribution
+    alerts = Warehouse(spark, root).read("log/alerts")
+    expected = attribution.fire_threshold_alert(spark, sf0001).count()
+    assert (alerts.count() if alerts is not None else 0) == expected
 
 
 def _same(a, b) -> bool:
@@ -138,3 +143,12 @@ def test_command_line_runs_a_job(spark, sf0001):
     out = os.path.join(tempfile.mkdtemp(prefix="terrapulse-cli-"), "weekly")
     assert main(["run", "fires.fires_weekly", sf0001, "--out", out]) == 0
     assert _same(spark.read.parquet(out), fires.fires_weekly(spark, sf0001))
+
+
+def test_rerun_raises_each_alert_once(spark, sf001):
+    from terrapulse.sources.warehouse import Warehouse
+    root = tempfile.mkdtemp(prefix="terrapulse-warehouse-")
+    refresh.weekly_refresh(spark, sf001, root)
+    refresh.weekly_refresh(spark, sf001, root)
+    alerts = Warehouse(spark, root).read("log/alerts").collect()
+    assert len(alerts) == 1 and alerts[0].total_fires > alerts[0].threshold
