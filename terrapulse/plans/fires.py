@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrapulse.functions import (decode, exact, exact_avg, exact_max, exact_sum, hhmm_text,
                                   hhmm_timestamp, iso_week_number, iso_week_year,
                                   parse_decimal, parse_integer, parse_iso_date, pct_change,
-                                  surrogate_key, week_end, week_start)
+                                  pct_over, surrogate_key, week_end, week_start)
 from terrapulse.functions.labels import CONFIDENCE_LABELS, DAYNIGHT_LABELS
 from terrapulse.operators.dedupe import first_per_key
 from terrapulse.operators.validation import missing_or, with_errors
@@ -199,7 +199,6 @@ def with_week_change(weekly: DataFrame) -> DataFrame:
 
     The window has no partition key, but its input is one row per week.
     """
-    from pyspark.sql import Window
     w = Window.orderBy("week_start")
     return (weekly.withColumn("prev_week_fire_count", F.lag("fire_count").over(w))
                   .withColumn("wow_change_pct",
@@ -322,6 +321,25 @@ def trailing_fire_stats(spark: SparkSession, tables_dir: str, as_of: date = para
     return trailing_stats(raw_columns(spark, tables_dir, ("frp", "confidence")), as_of, days)
 
 
+def trailing_windows(raw: DataFrame, days: int = params.TRAILING_DAYS,
+                     threshold: int = params.TRAILING_FIRE_THRESHOLD) -> DataFrame:
+    """Per day d, detections dated in [d - days, d], as sliding event-time windows.
+
+    Works on batch and streaming frames alike; each detection counts in the
+    days + 1 windows ending on its date and the following days.
+    """
+    ts = F.col("acq_date").cast("timestamp_ntz")
+    windows = raw.groupBy(F.window(ts, f"{days + 1} days", "1 day").alias("w")).agg(
+        F.count(F.lit(1)).alias("total_fires"),
+        F.max("frp").alias("max_frp_mw"),
+        F.count_if(F.col("confidence") == "h").alias("high_confidence_count"))
+    return windows.select(
+        F.to_date(F.col("w.start")).alias("window_start"),
+        F.date_sub(F.to_date(F.col("w.end")), 1).alias("window_end"),
+        "total_fires", "max_frp_mw", "high_confidence_count",
+        pct_over(F.col("total_fires"), F.lit(threshold)).alias("pct_over"))
+
+
 def daily_alerts(raw: DataFrame, days: int = params.TRAILING_DAYS,
                  threshold: int = params.TRAILING_FIRE_THRESHOLD) -> DataFrame:
     """Every date whose trailing window [d - days, d] exceeds the threshold.
@@ -329,8 +347,7 @@ def daily_alerts(raw: DataFrame, days: int = params.TRAILING_DAYS,
     The batch form of the streaming daily alert (same sliding-window
     aggregate), for backfills and audits of past alerts.
     """
-    from terrapulse.streaming.fire_rollups import trailing_rollup
-    return trailing_rollup(raw, days, threshold).where(F.col("total_fires") > F.lit(threshold))
+    return trailing_windows(raw, days, threshold).where(F.col("total_fires") > F.lit(threshold))
 
 
 def trailing_alert_history(spark: SparkSession, tables_dir: str,

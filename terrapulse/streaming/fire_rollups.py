@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrapulse.functions import pct_over
 from terrapulse.plans import fires, params
 from terrapulse.sources.warehouse import Warehouse
 
@@ -35,16 +34,7 @@ def weekly_rollup(raw: DataFrame, threshold: int = params.WEEKLY_FIRE_THRESHOLD)
 def trailing_rollup(raw: DataFrame, days: int = params.TRAILING_DAYS,
                     threshold: int = params.TRAILING_FIRE_THRESHOLD) -> DataFrame:
     """Per day d, detections dated in [d - days, d], as sliding event-time windows."""
-    ts = F.col("acq_date").cast("timestamp_ntz")
-    windows = raw.groupBy(F.window(ts, f"{days + 1} days", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("total_fires"),
-        F.max("frp").alias("max_frp_mw"),
-        F.count_if(F.col("confidence") == "h").alias("high_confidence_count"))
-    return windows.select(
-        F.to_date(F.col("w.start")).alias("window_start"),
-        F.date_sub(F.to_date(F.col("w.end")), 1).alias("window_end"),
-        "total_fires", "max_frp_mw", "high_confidence_count",
-        pct_over(F.col("total_fires"), F.lit(threshold)).alias("pct_over"))
+    return fires.trailing_windows(raw, days, threshold)
 
 
 def run_weekly(spark: SparkSession, warehouse: Warehouse, raw_dir: str, schema,
