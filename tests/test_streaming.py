@@ -60,3 +60,27 @@ def test_trailing_windows_cover_days_plus_one_dates(spark):
             for r in fire_rollups.trailing_rollup(raw, 7, 0).collect()}
     assert rows["2024-09-10"] == 2 and rows["2024-09-03"] == 1 and rows["2024-09-11"] == 1
     assert rows["2024-09-17"] == 1 and "2024-09-18" not in rows
+
+
+def test_station_and_clearing_streams_equal_batch(spark, sf001):
+    from terrapulse.plans import clearing, params, weather
+    root = tempfile.mkdtemp(prefix="terrapulse-stream-")
+    wh = Warehouse(spark, f"{root}/wh")
+    for name, table, run in (
+            ("stations", landed.read_table(spark, sf001, landed.STATION_CATALOG),
+             lambda t, landing, ckpt: ingest.ingest_stations(spark, landing, t.schema, wh, ckpt, 1)),
+            ("clearing", landed.read_table(spark, sf001, landed.CLEARING_FEATURES),
+             lambda t, landing, ckpt: ingest.ingest_clearing(
+                 spark, landing, t.schema, wh, ckpt, params.CLEARING_START_YEAR,
+                 params.CLEARING_END_YEAR, 2))):
+        months = sorted(r[0] for r in table.select(F.date_format("landed_at", "yyyyMM"))
+                        .distinct().collect())
+        half = len(months) // 2
+        for i, share in enumerate((months[:half], months[half:])):
+            _land(table, f"{root}/{name}/arrival={i}", share, 1_600_000_000 + i * 1_000_000)
+            run(table, f"{root}/{name}", f"{root}/ckpt/{name}")
+    stations = wh.latest(loads.RAW_STATIONS)
+    assert _same(stations.select(*weather.STATION_COLUMNS), weather.load_station_catalog(spark, sf001))
+    raw = wh.latest(loads.RAW_CLEARING)
+    expected = clearing.load_clearing_features(spark, sf001)
+    assert _same(raw.select(*expected.columns), expected)
