@@ -84,3 +84,22 @@ def test_station_and_clearing_streams_equal_batch(spark, sf001):
     raw = wh.latest(loads.RAW_CLEARING)
     expected = clearing.load_clearing_features(spark, sf001)
     assert _same(raw.select(*expected.columns), expected)
+
+
+def test_price_stream_limited_to_chosen_products(spark, sf001):
+    from terrapulse.plans import prices
+    from terrapulse.functions import normalize_product
+    table = landed.read_table(spark, sf001, landed.PRICE_SHEET_ROWS)
+    fallbacks = landed.price_fallbacks(spark, sf001)
+    root = tempfile.mkdtemp(prefix="terrapulse-stream-")
+    wh = Warehouse(spark, f"{root}/wh")
+    months = sorted(r[0] for r in table.select(F.date_format("landed_at", "yyyyMM")).distinct().collect())
+    _land(table, f"{root}/landing/arrival=0", months, 1_600_000_000)
+    ingest.ingest_prices(spark, f"{root}/landing", table.schema, wh, fallbacks, f"{root}/ckpt",
+                         products=["sorgo", "algodao"], max_files_per_trigger=1)
+    rows = table.where(normalize_product(F.col("product_label")).isin("sorgo", "algodao"))
+    expected = prices.merge_rows(prices.validate_parsed(prices.parse_rows(rows)),
+                                 fallbacks.where(F.col("product").isin("sorgo", "algodao")), rows)
+    got = wh.latest(loads.RAW_PRICES)
+    assert _same(got.select(*expected.columns), expected)
+    assert {r.product for r in got.select("product").distinct().collect()} <= {"sorgo", "algodao"}
