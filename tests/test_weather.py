@@ -108,3 +108,19 @@ def test_listing_parameters_are_checked(spark, sf001):
             continue
         raise AssertionError(f"{bad} must be refused")
     assert weather.series(mart, state="go").count() == 0
+
+
+def test_cap_keeps_the_smallest_station_codes(spark, sf001):
+    from pyspark.sql import functions as F
+    capped = weather.cap_stations(spark, sf001, n=2)
+    stations = sorted(r.station_code for r in weather.load_station_catalog(spark, sf001).collect())
+    kept = {r.station_code for r in capped.select("station_code").distinct().collect()}
+    assert kept <= set(stations[:2])
+    full = weather.load_weather_readings(spark, sf001).where(F.col("station_code").isin(stations[:2]))
+    assert capped.exceptAll(full).count() == 0 and full.exceptAll(capped).count() == 0
+    try:
+        weather.cap_stations(spark, sf001, n=0)
+    except ValueError:
+        pass
+    else:
+        raise AssertionError("n must be positive")
