@@ -128,3 +128,16 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = fires.strongest_fires(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in plan and "geometry" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_reads_on_empty_and_filtered_input(spark, sf001):
+    from terrapulse.plans import attribution
+    weekly = fires.fires_weekly(spark, sf001)
+    assert fires.latest_week(weekly.limit(0)).count() == 0
+    years = {r.year for r in fires.recent_weeks(weekly, year=2023, limit=500).collect()}
+    assert years == {2023}
+    attributed = spark.createDataFrame([], "latitude double, longitude double, acq_date date, "
+                                           "acq_time int, station_code string, state string")
+    assert attribution.top_state(attributed, date(2030, 1, 1)).count() == 0
+    ordered = [r.week_start for r in fires.series(weekly).collect()]
+    assert ordered == sorted(ordered)
