@@ -7,8 +7,9 @@ Two kinds of table, both plain Parquet folders on shared storage:
   adds nothing;
 * versioned (merged raw tables, staging, marts): each write goes to a new
   ``v=NNNNNN`` folder and readers take the newest folder whose write
-  committed (has ``_SUCCESS``). A table is never overwritten while it is read,
-  and a failed write leaves the previous version in place.
+  committed (a marker file is added once the write job has finished). A
+  table is never overwritten while it is read, and a failed write leaves the
+  previous version in place.
 
 One writer at a time is assumed; there is no transaction log.
 """
@@ -20,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_PREFIX = "v="
+# Written after a version's files are complete; clusters may turn _SUCCESS off.
+_COMMIT_MARKER = "_COMMITTED"
 
 
 class Warehouse:
@@ -35,7 +38,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def _committed(self, folder: str) -> bool:
-        return self._fs.exists(self._Path(f"{folder}/_SUCCESS"))
+        return self._fs.exists(self._Path(f"{folder}/{_COMMIT_MARKER}"))
 
     # ----------------------------------------------------------- versioned
 
@@ -68,6 +71,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        self._fs.create(self._Path(f"{target}/{_COMMIT_MARKER}")).close()
         return self.spark.read.parquet(target)
 
     # --------------------------------------------------------- append-only
