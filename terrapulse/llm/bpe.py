@@ -130,7 +130,8 @@ class BacktrackingEncoder(TextEncoder):
         self.split_added = re.compile("(" + "|".join(map(re.escape, self.added)) + ")")
         self.words: dict[str, list[int]] = {}
 
-    def _distinct(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words = words.to_pylist()
         found: list[list[int]] = [[] for _ in words]
         plain = []
         for place, word in enumerate(words):

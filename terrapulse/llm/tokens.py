@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 SPACE = (r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}"
          r"\x{205F}\x{3000}]")
 CUT = "\x00"
+SIGN = "([A-Za-z])([.,])"
 MARK = "|"
 WORDS_PER_CALL = 100
 TEXTS_PER_GATHER = 500
@@ -42,13 +43,30 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition.decode("utf-8"))
         space, line = self._encode([" ", "\n"])
         self.keeps_spaces, self.keeps_lines = bool(space), bool(line)
-        self.glue = f" {MARK}" if self.keeps_spaces else f" {MARK} "
-        mark = self._encode([f" {MARK}"])[0]
-        self.mark_id = mark[0] if len(mark) == 1 else None
+        self.cuts_signs = self._cuts_signs()
+        self.marks = self._marks()
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _cuts_signs(self) -> bool:
+        """Whether a comma or full stop after a letter always begins a unit of its own."""
+        pre_tokenizer = self.tokenizer.pre_tokenizer
+        return pre_tokenizer is not None and [
+            unit for unit, _ in pre_tokenizer.pre_tokenize_str("a.b,.Z,")] == ["a", ".", "b", ",.", "Z", ","]
+
+    def _marks(self) -> tuple[int, list[tuple[str, int]]]:
+        """The mark's id, and what joins words without and with a space in front.
+
+        Each comes with the number of tokens from the mark to the next word.
+        """
+        if not self.keeps_spaces:
+            mark, ways = self._encode([MARK])[0], [(f" {MARK} ", 1)]
+        else:
+            mark, line = self._encode([f" {MARK}", "\n"])
+            ways = [(f" {MARK}\n", 1 + len(line)), (f" {MARK}", 1)]
+        return (mark[0], ways) if len(mark) == 1 else (-1, [])
+
     def slices(self, texts: pa.Array, end_id: int | None = None
                ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per run of texts: their ids in one flat array, and where each text ends.
@@ -58,7 +76,7 @@ class TextEncoder:
         texts = pc.fill_null(texts, "")
         rows, words = self._cut(texts)
         coded = words.dictionary_encode()
-        ids, starts, lengths = self._distinct(coded.dictionary.to_pylist())
+        ids, starts, lengths = self._distinct(coded.dictionary)
         index = coded.indices.to_numpy()
         for first in range(0, len(texts), TEXTS_PER_GATHER):
             bounds = rows[first:first + TEXTS_PER_GATHER + 1]
@@ -77,12 +95,16 @@ class TextEncoder:
         if not self.keeps_spaces:
             if not self.keeps_lines:
                 texts = pc.replace_substring(texts, "\n", " ")
+            if self.cuts_signs:
+                texts = pc.replace_substring_regex(texts, SIGN, r"\1 \2")
             parts = pc.split_pattern(texts, " ")
         else:
             # A space inside a longer run of white space belongs to that run, so
             # texts with such a space stay in one piece.
             whole = pc.match_substring_regex(texts, f"{SPACE} (?:{SPACE}|$)|{CUT}")
             marked = pc.replace_substring(texts, " ", f"{CUT} ")
+            if self.cuts_signs:
+                marked = pc.replace_substring_regex(marked, SIGN, rf"\1{CUT}\2")
             parts = pc.split_pattern(marked, CUT)
             if pc.any(whole).as_py():
                 single = pc.if_else(whole, texts, None).to_pylist()
@@ -91,25 +113,31 @@ class TextEncoder:
                                  pa.list_(pa.string()))
         return parts.offsets.to_numpy(), parts.flatten()
 
-    def _distinct(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of the distinct words in one array, with each word's start and length.
 
         Words are joined by a mark, a token of its own, to save a call for each.
         """
-        joined, alone = [], []
-        for place, word in enumerate(words):
-            plain = self.mark_id is not None and MARK not in word \
-                and (not self.keeps_spaces or word.startswith(" "))
-            (joined if plain else alone).append(place)
-        calls = [self.glue.join(words[p] for p in joined[i:i + WORDS_PER_CALL]) + self.glue
-                 for i in range(0, len(joined), WORDS_PER_CALL)]
-        found = [np.array(ids, np.uint32) for ids in self._encode(calls)]
-        flat = np.concatenate([*found, np.empty(0, np.uint32)])
-        marks = np.flatnonzero(flat == self.mark_id) if joined else np.empty(0, np.int64)
-        rest = [np.array(ids, np.uint32) for ids in self._encode([words[p] for p in alone])]
         starts, lengths = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-        previous = np.concatenate([[0], marks[:-1] + 1]) if joined else marks
-        starts[joined], lengths[joined] = previous, marks - previous
-        lengths[alone] = [len(ids) for ids in rest]
-        starts[alone] = len(flat) + np.cumsum(lengths[alone]) - lengths[alone]
-        return np.concatenate([flat, *rest]), starts, lengths
+        found, size = [], 0
+        mark, ways = self.marks
+        alone = pc.match_substring(words, MARK).to_numpy(zero_copy_only=False)
+        spaced = np.zeros(len(words), bool)
+        if self.keeps_spaces:
+            spaced = pc.starts_with(words, " ").to_numpy(zero_copy_only=False)
+            alone = alone | ~spaced & pc.match_substring_regex(words, f"^{SPACE}").to_numpy(zero_copy_only=False)
+        for (glue, step), group in zip(ways, (~alone & ~spaced, ~alone & spaced), strict=False):
+            places = np.flatnonzero(group)
+            own = words.take(pa.array(places)).to_pylist()
+            calls = [glue.join(own[i:i + WORDS_PER_CALL]) + glue for i in range(0, len(own), WORDS_PER_CALL)]
+            ids = np.concatenate([np.empty(0, np.uint32), *(np.array(i, np.uint32) for i in self._encode(calls))])
+            ends = np.flatnonzero(ids == mark)
+            begins = np.concatenate([[0], ends + step])[:len(ends)]
+            starts[places], lengths[places] = size + begins, ends - begins
+            found.append(ids)
+            size += len(ids)
+        places = np.flatnonzero(alone) if ways else np.arange(len(words))
+        rest = [np.array(ids, np.uint32) for ids in self._encode(words.take(pa.array(places)).to_pylist())]
+        lengths[places] = [len(ids) for ids in rest]
+        starts[places] = size + np.cumsum(lengths[places]) - lengths[places]
+        return np.concatenate([*found, *rest, np.empty(0, np.uint32)]), starts, lengths
