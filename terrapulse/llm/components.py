@@ -1,0 +1,37 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from terrapulse.llm.common import stored
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Smallest node that each linked node can reach: columns id and component.
+
+    ``links`` has two id columns, a and b, in any order. In each round every node
+    moves to its smallest neighbour and links are redrawn between the nodes moved
+    to. That at least halves the nodes of every component, so rounds grow with
+    the logarithm of the largest one; a star takes one. No table is ever gathered
+    in one place, and a node with very many links is only a join key whose other
+    side has one row.
+    """
+    moves = []
+    links = stored(links.select("a", "b").where("a <> b").distinct(), "links")
+    while not links.isEmpty():
+        both = links.union(links.select("b", "a"))
+        move = stored(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("to"))
+                      .select("id", F.least("id", "to").alias("to")), "moves")
+        moves.append(move)
+        for end in ("a", "b"):
+            links = links.join(move, F.col(end) == F.col("id")).drop("id", end).withColumnRenamed("to", end)
+        links = stored(links.where("a <> b").select("a", "b").distinct(), "links")
+    if not moves:
+        return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    found = moves[0].withColumnRenamed("to", "component")
+    for move in moves[1:]:
+        found = found.join(move.withColumnRenamed("id", "at"), F.col("component") == F.col("at"), "left").select(
+            found["id"], F.coalesce("to", "component").alias("component"))
+    return found
