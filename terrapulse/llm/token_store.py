@@ -131,8 +131,10 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: bytes, end_id: int)
         if doc_ids:
             yield finished()
 
-    (docs.select(F.col("doc_id").cast("long"), "text")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # As many parts as the input is read in: a word is encoded once in each part,
+    # so fewer and larger parts take less work.
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    (rows.repartitionByRange(max(1, rows.rdd.getNumPartitions()), "doc_id").sortWithinPartitions("doc_id", "text")
      .mapInArrow(shards, SHARD_SCHEMA).write.parquet(path))
 
 
