@@ -139,8 +139,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     first = members.groupBy("bucket").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
     shared = stored(members.join(first.select("bucket", "a"), "bucket"), "buckets")
     stars = shared.where("id <> a").select("a", F.col("id").alias("b")).distinct()
-    # Only texts that share a bucket are turned into sets once more.
-    needed = shared.select(F.col("id").alias("needed")).distinct()
+    # Only texts that share a bucket are turned into sets once more. Their number
+    # grows with the documents, so they are never sent to every executor.
+    needed = shared.select(F.col("id").alias("needed")).distinct().hint("merge")
     sets = stored(_sets(docs.select(F.col("doc_id").cast("long"), "text")
                         .join(needed, F.col("doc_id") == F.col("needed"), "left_semi")), "sets")
     links = stored(_confirmed(stars, sets, percent), "star-links")
