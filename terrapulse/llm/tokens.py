@@ -21,7 +21,8 @@ SPACE = (r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}"
 CUT = "\x00"
 SIGN = "([A-Za-z])([.,])"
 MARK = "|"
-WORDS_PER_CALL = 100
+WORDS_PER_CALL = 100  # joined to one text
+TEXTS_PER_CALL = 100
 TEXTS_PER_GATHER = 500
 
 
@@ -42,12 +43,14 @@ class TextEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition.decode("utf-8"))
         space, line = self._encode([" ", "\n"])
-        self.keeps_spaces, self.keeps_lines = bool(space), bool(line)
+        self.keeps_spaces, self.keeps_lines = len(space) > 0, len(line) > 0
         self.cuts_signs = self._cuts_signs()
         self.marks = self._marks()
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        # The library's results take far more memory than the ids, so few are held at once.
+        return [np.array(e.ids, np.uint32) for i in range(0, len(texts), TEXTS_PER_CALL)
+                for e in self.tokenizer.encode_batch_fast(texts[i:i + TEXTS_PER_CALL], add_special_tokens=False)]
 
     def _cuts_signs(self) -> bool:
         """Whether a comma or full stop after a letter always begins a unit of its own."""
@@ -130,14 +133,14 @@ class TextEncoder:
             places = np.flatnonzero(group)
             own = words.take(pa.array(places)).to_pylist()
             calls = [glue.join(own[i:i + WORDS_PER_CALL]) + glue for i in range(0, len(own), WORDS_PER_CALL)]
-            ids = np.concatenate([np.empty(0, np.uint32), *(np.array(i, np.uint32) for i in self._encode(calls))])
+            ids = np.concatenate([np.empty(0, np.uint32), *self._encode(calls)])
             ends = np.flatnonzero(ids == mark)
             begins = np.concatenate([[0], ends + step])[:len(ends)]
             starts[places], lengths[places] = size + begins, ends - begins
             found.append(ids)
             size += len(ids)
         places = np.flatnonzero(alone) if ways else np.arange(len(words))
-        rest = [np.array(ids, np.uint32) for ids in self._encode(words.take(pa.array(places)).to_pylist())]
+        rest = self._encode(words.take(pa.array(places)).to_pylist())
         lengths[places] = [len(ids) for ids in rest]
         starts[places] = size + np.cumsum(lengths[places]) - lengths[places]
         return np.concatenate([*found, *rest, np.empty(0, np.uint32)]), starts, lengths
