@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrapulse.llm.buckets import between_chunks, deal, gather, roots, runs
 from terrapulse.llm.common import stored
 from terrapulse.llm.components import components
 from terrapulse.llm.vectors import matrix, usable
@@ -23,7 +24,6 @@ from terrapulse.sources.landed import read_table
 TABLES = 8  # at a cosine of 0.9 a pair shares no bucket in 1 of 2,000 cases
 PROBES = 3  # keys of a vector per table
 COSINE = 0.9
-CHUNK = 1_000  # members of a bucket that are compared at once
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -58,13 +58,9 @@ def linked_pairs(vectors: np.ndarray, keys: np.ndarray, chunk: np.ndarray, own_k
                  cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs of similar vectors in one bucket, rows sorted by id.
 
-    With members of two chunks only pairs between them count. A pair that meets
-    in several buckets counts in the first of them.
+    A pair that meets in several buckets counts in the first of them.
     """
-    close = np.triu(vectors @ vectors.T >= cosine, 1)
-    if chunk[0] != chunk[-1] or (chunk != chunk[0]).any():
-        close &= chunk[:, None] != chunk
-    left, right = np.nonzero(close)
+    left, right = np.nonzero(between_chunks(vectors @ vectors.T >= cosine, chunk))
     kept = np.empty(len(left), bool)
     for at in range(0, len(left), 100_000):
         a = keys[left[at:at + 100_000]].reshape(-1, TABLES, PROBES, 1)
@@ -75,20 +71,6 @@ def linked_pairs(vectors: np.ndarray, keys: np.ndarray, chunk: np.ndarray, own_k
     return left[kept], right[kept]
 
 
-def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Smallest index that each index reaches by the pairs."""
-    root = np.arange(size)
-    while True:
-        low = np.minimum(root[left], root[right])
-        new = root.copy()
-        np.minimum.at(new, left, low)
-        np.minimum.at(new, right, low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """Link vectors with at least this cosine and group them by their links.
 
@@ -116,45 +98,29 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         hashed, "id long, size long, unit array<double>, keys array<long>"), "hashed-vectors")
 
     entries = reps.select("id", F.explode(F.array_distinct("keys")).alias("key"))
-    sizes = entries.groupBy("key").count().where("count > 1").select(
-        "key", F.ceil(F.col("count") / CHUNK).alias("chunks"))
-    chunk = F.pmod(F.xxhash64("id"), F.col("chunks"))
-    dealt = (entries.join(sizes, "key").withColumn("chunk", chunk)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-             .select("id", "key", "chunk", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")))
-    buckets = dealt.join(reps, "id").repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "id")
+    dealt = gather(deal(entries).join(reps, "id"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            rest = table if rest is None else pa.concat_tables([rest, table])
-            places = np.column_stack([rest.column(c).to_numpy() for c in ("key", "low", "high")])
-            starts = np.flatnonzero(np.concatenate([[True], (places[1:] != places[:-1]).any(axis=1)]))
-            # The last bucket may go on in the next batch.
-            yield from results(rest.slice(0, starts[-1]), starts)
-            rest = rest.slice(starts[-1])
-        if rest is not None:
-            yield from results(rest, np.array([0, len(rest)]))
-
-    def results(table: pa.Table, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        if not len(table):
-            return
+        for table, bounds in runs(batches):
+            found = links_in(table, bounds)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)],
+                                                 names=["a", "b", "links"])
+
+    def links_in(table: pa.Table, bounds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         ids, sizes, chunks, own = (table.column(c).to_numpy() for c in ("id", "size", "chunk", "key"))
         units, keys = matrix(table.column("unit")), matrix(table.column("keys"))
         found = []
-        for start, end in zip(starts, starts[1:], strict=False):
+        for start, end in zip(bounds, bounds[1:], strict=False):
             part = slice(start, end)
             left, right = linked_pairs(units[part], keys[part], chunks[part], own[start], cosine)
             if len(left):
                 links = np.bincount(left, sizes[part][right], end - start) + np.bincount(right, sizes[part][left], end - start)
                 at = np.flatnonzero(links)
-                found.append((ids[part][at], ids[part][_roots(end - start, left, right)[at]], links[at].astype(np.int64)))
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)],
-                                             names=["a", "b", "links"])
+                found.append((ids[part][at], ids[part][roots(end - start, left, right)[at]], links[at].astype(np.int64)))
+        return found
 
-    found = stored(buckets.select("id", "size", "unit", "keys", "key", "chunk", "low", "high")
+    found = stored(dealt.select("id", "size", "unit", "keys", "key", "chunk", "low", "high")
                    .mapInArrow(compared, "a long, b long, links long"), "vector-links")
     links = found.groupBy("a").agg(F.sum("links").alias("links"))
     groups = components(found)

@@ -9,8 +9,7 @@ the full sets decide.
 
 Documents with equal sets are one class from the start. In every bucket all
 members are first compared with its smallest member only. Most buckets then form
-a single component and are done; in the others just the pairs between different
-components remain to be compared. So a large group of copies costs about one
+a single component and are done; the others are compared member by member. So a large group of copies costs about one
 comparison for each of them, and no pair of a common bucket goes unexamined.
 """
 
@@ -24,6 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrapulse.llm.buckets import between_chunks, deal, gather, roots, runs
 from terrapulse.llm.common import documents, stored, text_slices
 from terrapulse.llm.components import components
 
@@ -33,6 +33,7 @@ PLACES_LOG2 = 20
 PERCENT = 85  # of the union that two sets must share
 TEXT_BYTES = 16_000_000
 ROWS_AT_ONCE = 4096
+COLUMNS = 4096  # shingles that are matched at once
 MIXER, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -123,6 +124,41 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_sets.select("a", "b", "codes_a", "codes_b").mapInArrow(run, "a long, b long")
 
 
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every two sets."""
+    codes, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    _, code, counts = np.unique(codes, return_inverse=True, return_counts=True)
+    common = counts[code] > 1
+    column, owner = (np.cumsum(counts > 1) - 1)[code[common]], owner[common]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        holds = np.zeros((len(sets), min(COLUMNS, int(column[-1]) + 1 - first)), np.float32)
+        holds[owner[part], column[part] - first] = 1
+        total += holds @ holds.T
+    return total.astype(np.int64)
+
+
+def _links_in_buckets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar members of each bucket."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in runs(batches):
+            ids, chunks, codes = table.column("id").to_numpy(), table.column("chunk").to_numpy(), table.column("codes")
+            for start, end in zip(bounds, bounds[1:], strict=False):
+                own = [np.frombuffer(c.as_buffer(), np.uint64) for c in codes.slice(start, end - start)]
+                sizes, shared = np.array(list(map(len, own))), shared_counts(own)
+                close = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+                left, right = np.nonzero(between_chunks(close, chunks[start:end]))
+                at = np.unique(right)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[start:end][roots(end - start, left, right)[at]]), pa.array(ids[start:end][at])],
+                    names=["a", "b"])
+
+    return gather(deal(entries).join(sets, "id")).mapInArrow(run, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Group documents whose shingle sets share ``percent`` of their union.
 
@@ -147,15 +183,11 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = stored(_confirmed(stars, sets, percent), "star-links")
     groups = components(links)
     placed = shared.join(groups.withColumnRenamed("id", "at"), F.col("id") == F.col("at"), "left").select(
-        "bucket", "id", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.min("id").alias("first")).where("low <> high")
-    open_ = stored(placed.join(split.select("bucket", "first"), "bucket").where("id <> first"), "open-buckets")
-    other = open_.select("bucket", F.col("id").alias("b"), F.col("component").alias("component_b"))
-    rest = open_.withColumnRenamed("id", "a").join(other, "bucket").where(
-        "component < component_b").select("a", "b").distinct()
+        F.col("bucket").alias("key"), "id", F.coalesce("component", "id").alias("component"))
+    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    rest = _links_in_buckets(placed.join(split.select("key"), "key").select("id", "key"), sets, percent)
     copies = usable.join(classes.select("set_key", "id"), "set_key").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
-    groups = components(links.union(_confirmed(rest, sets, percent)).union(copies))
+    groups = components(links.union(rest).union(copies))
     return signed.join(groups, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
         F.coalesce(F.col("component") == F.col("doc_id"), F.lit(True)).alias("kept"))
