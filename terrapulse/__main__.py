@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh_cmd = sub.add_parser("refresh", help="load, audit, restage, rebuild marts, alert")
     refresh_cmd.add_argument("tables_dir")
     refresh_cmd.add_argument("--warehouse")
-    refresh_cmd.add_argument("--as-of", type=date.fromisoformat)
+    refresh_cmd.add_argument("--as-of", type=date.fromisoformat, required=True)
     run_cmd = sub.add_parser("run", help="run one job and write its result")
     run_cmd.add_argument("job")
     run_cmd.add_argument("tables_dir")
@@ -43,8 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
     if args.command == "refresh":
         from terrapulse.plans import refresh
-        kwargs = {"as_of": args.as_of} if args.as_of else {}
-        summary = refresh.weekly_refresh(spark, args.tables_dir, args.warehouse, **kwargs)
+        summary = refresh.weekly_refresh(spark, args.tables_dir, args.warehouse, as_of=args.as_of)
         summary.show(truncate=False)
     else:
         df = _job(args.job)(spark, args.tables_dir)

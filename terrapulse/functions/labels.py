@@ -40,7 +40,8 @@ EXPECTED_PRODUCTS = ("soja", "milho", "algodao")
 
 
 def fold_accents(c: Column) -> Column:
-    return F.translate(c, ACCENTED, UNACCENTED)
+    """Plain letters for accented ones, whether composed or with combining marks."""
+    return F.translate(F.regexp_replace(c, r"\p{Mn}+", ""), ACCENTED, UNACCENTED)
 
 
 def canonical_state(raw: Column) -> Column:

@@ -16,8 +16,8 @@ EXACT = "decimal(30,10)"
 
 
 def exact(c: Column) -> Column:
-    """A double (or integer) as an exact decimal for aggregation."""
-    return c.cast(EXACT)
+    """A double (or integer) as an exact decimal for aggregation; NULL beyond its range."""
+    return c.try_cast(EXACT)
 
 
 def rounded(c: Column, places: int) -> Column:
@@ -39,9 +39,10 @@ def exact_max(c: Column, places: int) -> Column:
 
 def pct_change(current: Column, previous: Column, places: int = 1) -> Column:
     """round(100 * (current - previous) / previous) when previous > 0, else NULL."""
-    cur = exact(current)
-    prev = exact(previous)
-    return F.when(previous > 0, rounded((cur - prev) * F.lit(100) / prev, places))
+    # Decimal division would round first, so the rounding is one whole-number division.
+    change, prev = exact(current) - exact(previous), exact(previous)
+    steps = F.call_function("div", F.abs(change) * F.lit(2 * 100 * 10 ** places) + prev, prev * F.lit(2))
+    return F.when(previous > 0, F.signum(change) * steps / F.lit(10.0 ** places))
 
 
 def pct_over(total: Column, threshold: Column, places: int = 1) -> Column:

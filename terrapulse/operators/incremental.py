@@ -1,9 +1,9 @@
-"""Incremental staging by an ``ingested_at`` high-water mark.
+"""Incremental staging by id and ``ingested_at``.
 
-Raw rows stamped after the newest staged stamp are re-staged and replace the
-staged rows with the same id; everything is staged when staging is empty or
-has no mark. Because merges restamp a raw row whenever its values change,
-the result always equals a full rebuild.
+Raw rows whose id is not staged with the same stamp are staged anew and replace
+staged rows with that id. So a row counts as new however old its stamp is: a
+delivery that came late, or readings of a station catalogued afterwards. Merges
+restamp a raw row whenever its values change.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ def incremental_stage(raw: DataFrame, staged: DataFrame | None,
     """
     if staged is None:
         return stage(raw)
-    mark = staged.agg(F.max("ingested_at")).scalar()
-    changed = raw.where(mark.isNull() | (F.col("ingested_at") > mark))
+    known = staged.select(F.col(id_col).alias("_id"), F.col("ingested_at").alias("_stamp"))
+    changed = raw.join(known, (raw_id() == F.col("_id")) & F.col("ingested_at").eqNullSafe(F.col("_stamp")),
+                       "left_anti")
     changed_ids = changed.select(raw_id().alias(id_col))
     kept = staged.join(changed_ids, id_col, "left_anti")
     if keep_only_raw_keys:

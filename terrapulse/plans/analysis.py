@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrapulse.functions import month_start, pearson
+from terrapulse.functions import exact, month_start, pearson
 from terrapulse.plans import clearing, fires, prices, weather
 
 
@@ -16,7 +16,7 @@ def heat_fire(climate: DataFrame, staged_fires: DataFrame) -> DataFrame:
     month's staged detections. Months need both a non-null x and a detection.
     """
     x = (climate.groupBy("year_month")
-         .agg(F.avg("avg_temp_max_c").alias("x"))
+         .agg(F.avg(exact(F.col("avg_temp_max_c"))).cast("double").alias("x"))
          .where(F.col("x").isNotNull()))
     y = (staged_fires.groupBy(month_start(F.col("acquired_date")).alias("year_month"))
          .agg(F.count(F.lit(1)).cast("double").alias("y")))
@@ -32,7 +32,7 @@ def heat_fire_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_clearing(monthly_prices: DataFrame, annual: DataFrame) -> DataFrame:
     """Per product: pairs of yearly mean sack price and cleared area by (year, state)."""
     x = (monthly_prices.groupBy("product", "year", "state_code")
-         .agg(F.avg("avg_price_per_sack_brl").alias("x")))
+         .agg(F.avg(exact(F.col("avg_price_per_sack_brl"))).cast("double").alias("x")))
     y = (annual.where(F.col("state_code") != clearing.REGION_TOTAL)
          .select("year", "state_code", F.col("area_km2").alias("y")))
     paired = x.join(y, ["year", "state_code"], "left")

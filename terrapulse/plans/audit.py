@@ -43,7 +43,7 @@ def run_sources(spark: SparkSession, steps: list[tuple[str, Callable[[], loads.L
             rows.append((source, "success", result.records_loaded, result.rejected, None,
                          started, _now()))
         except Exception as exc:  # a failed source is logged; the others still run
-            rows.append((source, "error", 0, None, str(exc)[:2000], started, _now()))
+            rows.append((source, "error", 0, None, str(exc), started, _now()))
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 

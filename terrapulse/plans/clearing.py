@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrapulse.functions import (canonical_state, decode, exact, parse_decimal, parse_integer,
-                                  pct_change, surrogate_key)
+                                  pct_change, strip_space, surrogate_key)
 from terrapulse.functions.labels import CLEARING_CLASS_LABELS, CLEARING_STATES, blank_default
 from terrapulse.operators.history import mark_changes, replay
 from terrapulse.operators.timeseries import (with_previous, with_rank_desc,
@@ -43,7 +43,7 @@ def validate_features(features: DataFrame) -> DataFrame:
     p = "properties"
     year_text = F.col(f"{p}.year")
     area_text = F.col(f"{p}.area_km")
-    year = parse_integer(year_text)
+    year = parse_integer(strip_space(year_text))
     area_given = area_text.isNotNull() & (area_text != F.lit(""))
     area = F.when(area_given, parse_decimal(area_text)).otherwise(F.lit(0.0))
     df = features.select(

@@ -70,7 +70,7 @@ def snapshot(spark: SparkSession, weekly: DataFrame, annual: DataFrame, monthly:
         F.col("s.mom_change_pct").alias("soja_mom_pct"),
         F.col("m.avg_price_per_sack_brl").alias("milho_price_brl_sc"),
         F.col("m.mom_change_pct").alias("milho_mom_pct"),
-        F.lit(generated_at).cast("timestamp_ntz").alias("generated_at"))
+        F.lit(generated_at.isoformat(" ")).cast("timestamp_ntz").alias("generated_at"))
 
 
 def kpi_snapshot(spark: SparkSession, tables_dir: str,

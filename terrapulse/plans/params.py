@@ -1,8 +1,7 @@
 """Default parameters of the jobs.
 
-Jobs never read the wall clock inside an operator: the reporting date is a
-parameter. The defaults below are the reporting date and clearing year range
-the bundled examples and tests use; a scheduled run passes its own date.
+Operators never read the wall clock: dates are parameters. The default reporting
+date suits the bundled examples and tests; a scheduled run passes its own.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from datetime import date
 
 REPORT_DATE = date(2024, 9, 10)
 CLEARING_START_YEAR = 2010
-CLEARING_END_YEAR = 2024
+CLEARING_END_YEAR = date.today().year - 1  # a year is released in the one after it
 
 WEEKLY_FIRE_THRESHOLD = 1000      # weekly count that flags a week
 TRAILING_FIRE_THRESHOLD = 500     # trailing-window count that raises an alert

@@ -71,7 +71,7 @@ def weekly_refresh(spark: SparkSession, tables_dir: str, warehouse_root: str | N
         "prices_monthly": monthly,
     }))
     stations = wh.latest(loads.RAW_STATIONS)
-    attributed = attribution.attribute(raw_fires, stations,
+    attributed = attribution.attribute(fires.since(raw_fires, as_of, params.TRAILING_DAYS), stations,
                                        (*attribution.POINT_COLUMNS, "frp", "confidence"))
     alert = attribution.trailing_alert(attributed, as_of)
     raised = wh.read("log/alerts")

@@ -61,7 +61,7 @@ def validate_station_entries(entries: DataFrame) -> DataFrame:
         ("altitude_m", ~F.col("_alt_empty") & F.col("altitude_m").isNull()),
     ]
     out = with_errors(df, rules).drop("_alt_empty")
-    return out.withColumn("in_region", F.col("valid") & F.col("state").isin(*REGION_STATES))
+    return out.withColumn("in_region", F.col("valid") & F.coalesce(F.col("state").isin(*REGION_STATES), F.lit(False)))
 
 
 def validate_stations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,9 +16,11 @@ One writer at a time is assumed; there is no transaction log.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _VERSION_PREFIX = "v="
 # Written after a version's files are complete; clusters may turn _SUCCESS off.
@@ -42,18 +44,18 @@ class Warehouse:
 
     # ----------------------------------------------------------- versioned
 
-    def versions(self, name: str) -> list[int]:
+    def _folders(self, name: str) -> list[int]:
+        """Numbers of all version folders, those of failed writes included."""
         base = self._Path(self.path(name))
         if not self._fs.exists(base):
             return []
-        found = []
-        for status in self._fs.listStatus(base):
-            leaf = status.getPath().getName()
-            if status.isDirectory() and leaf.startswith(_VERSION_PREFIX):
-                folder = f"{self.path(name)}/{leaf}"
-                if self._committed(folder):
-                    found.append(int(leaf[len(_VERSION_PREFIX):]))
-        return sorted(found)
+        leaves = [s.getPath().getName() for s in self._fs.listStatus(base) if s.isDirectory()]
+        return sorted(int(leaf[len(_VERSION_PREFIX):]) for leaf in leaves
+                      if leaf.startswith(_VERSION_PREFIX))
+
+    def versions(self, name: str) -> list[int]:
+        return [v for v in self._folders(name)
+                if self._committed(f"{self.path(name)}/{_VERSION_PREFIX}{v:06d}")]
 
     def latest(self, name: str) -> DataFrame | None:
         """The newest committed version of a versioned table, or None."""
@@ -64,8 +66,7 @@ class Warehouse:
 
     def publish(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a new version and return it read back from storage."""
-        v = self.versions(name)
-        nxt = (v[-1] + 1) if v else 1
+        nxt = max(self._folders(name), default=0) + 1
         target = f"{self.path(name)}/{_VERSION_PREFIX}{nxt:06d}"
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -83,9 +84,14 @@ class Warehouse:
         """An append-only table, or None before its first append."""
         if not self.exists(name):
             return None
-        return self.spark.read.parquet(self.path(name))
+        schema = self.spark.read.text(f"{self.path(name)}-schema", wholetext=True).first()[0]
+        return self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        # A first append without rows may leave no file to take the columns from.
+        if not self.exists(f"{name}-schema"):
+            self.spark.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1).write.text(
+                f"{self.path(name)}-schema")
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
