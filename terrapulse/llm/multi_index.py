@@ -28,6 +28,7 @@ BITS, PARTS = 128, 8
 SAMPLE = 10_000  # most vectors that the rotations are learned from
 ROUNDS = 15
 SPREAD = 2.0  # standard deviations of the code distance that the radius covers
+FIRST_RADIUS = 6 * PARTS - 1  # where unrelated codes begin to be found
 BLOCK, QUERY_BLOCK = 25_000, 5_000  # vectors and queries that one task compares
 
 
@@ -89,7 +90,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     found = []
     for query_id, query, own in zip(query_ids, queries, codes, strict=True):
         others = len(ids) - int((ids == query_id).sum())
-        radius = 2 * PARTS - 1
+        radius = FIRST_RADIUS
         rows = index.within(own, radius)
         while len(rows) < min(k + 1, len(ids)) and radius < BITS:
             radius += PARTS
