@@ -167,3 +167,38 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_rows(validated: DataFrame) -> DataFrame:
     return validated.where(F.size("errors") > 0)
+
+
+# Per raw table: columns never NULL, and columns or column groups never repeated.
+RAW_RULES = {
+    "load_fire_detections": (["record_id", "acq_date", "latitude", "longitude", "frp", "confidence", "daynight"],
+                             [("record_id",), fires.FIRE_KEY]),
+    "load_clearing_features": (["year", "state", "area_km2"], [clearing.CLEARING_KEY]),
+    "load_station_catalog": (["station_code"], [("station_code",)]),
+    "load_weather_readings": (["reading_id", "station_code", "measure_date"], [("reading_id",), weather.READING_KEY]),
+    "load_price_workbooks": (["product", "reference_date", "state"], [prices.PRICE_KEY]),
+}
+
+
+def check_raw_table(df: DataFrame, name: str) -> DataFrame:
+    """One row per rule declared for a raw table, with the rows checked and the failures.
+
+    A repeated key counts once; keys with a NULL part are not compared.
+    """
+    not_null, keys = RAW_RULES[name]
+    parts = [table_checks(df, name, not_null, ACCEPTED.get(name))]
+    for key in keys:
+        repeated = df.dropna(subset=list(key)).groupBy(*key).count().where("count > 1")
+        parts.append(repeated.agg(F.count("*").alias("failures")).select(
+            F.lit(name).alias("table_name"), F.lit(", ".join(key)).alias("column_name"),
+            F.lit("unique").alias("check"), "failures", (F.col("failures") == 0).alias("passed")))
+    return union_all(parts).select("table_name", "column_name", F.col("check").alias("check_name"),
+                                   df.agg(F.count("*")).scalar().alias("checked_rows"), "failures", "passed")
+
+
+def raw_table_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check all raw tables against their rules, before anything is staged from them."""
+    loads = {"load_fire_detections": fires.load_fire_detections, "load_clearing_features": clearing.load_clearing_features,
+             "load_station_catalog": weather.load_station_catalog, "load_weather_readings": weather.load_weather_readings,
+             "load_price_workbooks": prices.load_price_workbooks}
+    return union_all([check_raw_table(load(spark, tables_dir), name) for name, load in loads.items()])
