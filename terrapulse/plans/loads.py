@@ -11,6 +11,7 @@ written frames, so nothing is computed twice to count it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from terrapulse.functions import month_start
 from terrapulse.plans import clearing, fires, params, prices, weather
-from terrapulse.sources.warehouse import Warehouse
+from terrapulse.session import work_root
+from terrapulse.sources.warehouse import Warehouse, materialize
 
 RAW_FIRES = "raw/fires"
 RAW_OBSERVATIONS = "raw/observations"
@@ -102,6 +104,28 @@ def read_raw_observations(wh: Warehouse) -> DataFrame | None:
     return None if raw is None else raw.select(*weather.RAW_COLUMNS)
 
 
+def top_up_weather(wh: Warehouse, rows: DataFrame, stations: DataFrame, first: date,
+                   last: date) -> tuple[LoadResult, DataFrame]:
+    """Append the station-days from ``first`` to ``last`` that the raw table lacks.
+
+    Returns the added rows too. Readings dated outside the window are passed
+    over; those without a readable date count as rejected.
+    """
+    day = F.col("measure_date")
+    validated = weather.validate_reading_rows(rows).where(day.isNull() | day.between(first, last))
+    rejected = _quarantine(wh, "weather", validated, "reading_id")
+    new = weather.load_readings(validated, stations)
+    stored = wh.read(RAW_OBSERVATIONS)
+    if stored is not None:
+        # The month lets the scan skip all folders but the window's.
+        known = stored.where(F.col("measure_month").between(first.replace(day=1), last) & day.between(first, last))
+        new = new.join(known.select(*weather.READING_KEY), list(weather.READING_KEY), "left_anti")
+    # Kept apart first: once appended, the table no longer tells which rows are new.
+    added = materialize(new.select(*weather.RAW_COLUMNS), f"{work_root(wh.spark, 'weather-top-up')}/added")
+    wh.append(RAW_OBSERVATIONS, added.withColumn("measure_month", month_start(day)), partition_by=["measure_month"])
+    return LoadResult("weather", added.count(), rejected), added
+
+
 # ------------------------------------------------------------------ versioned
 
 def load_clearing_batch(wh: Warehouse, features: DataFrame,

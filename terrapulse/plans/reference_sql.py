@@ -72,6 +72,11 @@ QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
         ("validated_station_entries", "station_table", "validated_readings",
          "raw_observation_table"),
         "SELECT * FROM raw_observation_table"),
+    "weekly_weather_topup": (
+        (*STATIONS, "validated_readings", "raw_observation_table"),
+        "SELECT * FROM raw_observation_table "
+        "WHERE ingested_at >= DATE '2024-09-04' AND ingested_at < DATE '2024-09-11' "
+        "AND measure_date BETWEEN DATE '2024-08-03' AND DATE '2024-09-02'"),
     "stage_observations": (
         ("validated_station_entries", "station_table", "validated_readings",
          "raw_observation_table", "staged_observation_table"),
