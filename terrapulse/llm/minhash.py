@@ -151,7 +151,7 @@ def _links_in_buckets(entries: DataFrame, sets: DataFrame, percent: int) -> Data
                 sizes, shared = np.array(list(map(len, own))), shared_counts(own)
                 close = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
                 left, right = np.nonzero(between_chunks(close, chunks[start:end]))
-                at = np.unique(right)
+                at = np.unique(np.concatenate([left, right]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[start:end][roots(end - start, left, right)[at]]), pa.array(ids[start:end][at])],
                     names=["a", "b"])

@@ -91,6 +91,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert minhash.drop_near_duplicates(frame).count() == sum(top(i) == i for i in sets)
 
 
+def test_edited_versions_join_an_original_with_a_larger_id(spark):
+    pick = random.Random(7)
+    original = [f"w{pick.randrange(5000)}" for _ in range(400)]
+    docs = []
+    for i in range(150):
+        own = list(original)
+        for place in pick.sample(range(5, 395, 10), 6):  # close to the original, not to each other
+            own[place] = f"edit{i}"
+        docs.append((i, " ".join(own)))
+    frame = spark.createDataFrame([*docs, (150, " ".join(original))], "doc_id long, text string")
+    found = minhash.near_duplicates(frame).collect()
+    assert {(r.component_id, r.kept) for r in found if r.doc_id} == {(0, False)}
+
+
 @pytest.mark.parametrize(("job", "label", "share"), [(toxicity.toxicity_scores, "toxic", 0.95),
                                                      (quality.quality_scores, "quality", 0.95)])
 def test_scores_hold_on_documents_kept_out_of_training(spark, data_root, job, label, share):
