@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from terrapulse.llm import minhash, packing, pii, quality, toxicity
 from terrapulse.llm.common import documents, stored
 
+NEAR_PERCENT = 80  # of their shingles that near-duplicates share at least
+
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -26,7 +28,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return minhash.drop_near_duplicates(docs)
+    return minhash.drop_near_duplicates(docs, NEAR_PERCENT)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

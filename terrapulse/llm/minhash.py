@@ -16,6 +16,7 @@ comparison for each of them, and no pair of a common bucket goes unexamined.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ from terrapulse.llm.common import documents, stored, text_slices
 from terrapulse.operators.components import components
 
 WORDS = 5
-BANDS, ROWS = 32, 8  # a pair at 0.85 shares no band in 1 of 26,000 cases
+ROWS = 8  # signature values in a band
+MISSED = 1 / 26_000  # share of the least similar pairs to be found that may have no band in common
 PLACES_LOG2 = 20
 PERCENT = 85  # of the union that two sets must share
 TEXT_BYTES = 16_000_000
@@ -58,30 +60,35 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(total ^ total >> np.uint64(32))
 
 
+def band_count(percent: int) -> int:
+    """Bands that pairs sharing ``percent`` of their union need: 32 for 85, 56 for 80."""
+    return next(n for n in count(1) if (1 - (percent / 100) ** ROWS) ** n <= MISSED)
+
+
 class Signatures:
     """Band keys of shingle sets."""
 
-    def __init__(self):
+    def __init__(self, bands: int):
         table = np.random.default_rng(11).permutation(1 << PLACES_LOG2).astype(np.uint32)
-        values = BANDS * ROWS
+        values = bands * ROWS
         # Row p holds the second permutation at p, p + 1, ..., going round at the end.
         self.shifted = sliding_window_view(np.concatenate([table, table[:values]]), values)
-        self.factors = np.random.default_rng(12).integers(1, 1 << 63, (BANDS, ROWS)).astype(np.uint64) | np.uint64(1)
+        self.factors = np.random.default_rng(12).integers(1, 1 << 63, (bands, ROWS)).astype(np.uint64) | np.uint64(1)
 
     def bands(self, codes: np.ndarray) -> np.ndarray:
         places = (codes * MIXER >> np.uint64(64 - PLACES_LOG2)).astype(np.int64)
-        lowest = np.full(BANDS * ROWS, np.iinfo(np.uint32).max, np.uint32)
+        lowest = np.full(self.factors.size, np.iinfo(np.uint32).max, np.uint32)
         for first in range(0, len(places), ROWS_AT_ONCE):
             np.minimum(lowest, self.shifted[places[first:first + ROWS_AT_ONCE]].min(axis=0), out=lowest)
-        keys = (lowest.reshape(BANDS, ROWS).astype(np.uint64) + np.uint64(1)) * self.factors
+        keys = (lowest.reshape(-1, ROWS).astype(np.uint64) + np.uint64(1)) * self.factors
         keys = (keys ^ keys >> np.uint64(31)).sum(axis=1, dtype=np.uint64) * self.factors[:, 0]
         return keys.astype(np.int64)
 
 
-def _signed(docs: DataFrame) -> DataFrame:
+def _signed(docs: DataFrame, bands: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_128_digest
-        signatures = Signatures()
+        signatures = Signatures(bands)
         for batch in text_slices(batches, "text", TEXT_BYTES):
             sets = [shingles(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
@@ -167,7 +174,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     words link with nothing, nor do rows without a doc_id. Rows that share a
     doc_id count as one document. An empty table gives no rows.
     """
-    signed = stored(_signed(docs), "signatures")
+    signed = stored(_signed(docs, band_count(percent)), "signatures")
     usable = signed.where("set_key is not null and doc_id is not null")
     classes = stored(usable.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands")),
                      "set-classes")
@@ -198,7 +205,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(documents(spark, tables_dir))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """All columns of one document per group, the one with the smallest doc_id."""
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("dropped")).distinct()
+    dropped = near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("dropped")).distinct()
     return docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from terrapulse.llm import licenses, minhash, pii, quality, toxicity
 
 # Made up for the test: pieces that form personal data of all kinds, or nearly so.
@@ -105,6 +106,19 @@ def test_edited_versions_join_an_original_with_a_larger_id(spark):
     assert {(r.component_id, r.kept) for r in found if r.doc_id} == {(0, False)}
 
 
+def test_pipeline_drops_documents_that_share_80_percent(spark):
+    pick, docs = random.Random(9), []
+    for i in range(0, 200, 2):
+        words = [f"w{pick.randrange(5000)}" for _ in range(404)]
+        docs.append((i, " ".join(words)))
+        for place in range(20, 340, 40):  # 8 edits change 40 of 400 shingles: 360 of 440 are shared
+            words[place] = "edit"
+        docs.append((i + 1, " ".join(words)))
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    kept = dict(corpus_pipeline.STAGES)["near_duplicates"](spark, frame, "")
+    assert {r.doc_id for r in kept.collect()} == set(range(0, 200, 2))
+
+
 @pytest.mark.parametrize(("job", "label", "share"), [(toxicity.toxicity_scores, "toxic", 0.95),
                                                      (quality.quality_scores, "quality", 0.95)])
 def test_scores_hold_on_documents_kept_out_of_training(spark, data_root, job, label, share):
