@@ -206,6 +206,20 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """All columns of one document per group, the one with the smallest doc_id."""
+    """All columns of one document per group, the one with the smallest doc_id.
+
+    Of rows that share this doc_id, one with the longest text stays, always the
+    same one. Rows without a doc_id all stay.
+    """
     dropped = near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
+    kept = docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
+    repeated = stored(docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("repeated")).count()
+                      .where("count > 1").select("repeated"), "repeated-ids")
+    if repeated.isEmpty():  # the usual case, in which no text has to move
+        return kept
+    kept = stored(kept, "kept-rows")
+    same = F.col("doc_id") == F.col("repeated")
+    order = F.struct(F.length("row.text"), F.sha2(F.to_json("row"), 256))
+    single = (kept.join(repeated, same, "left_semi").select(F.struct("*").alias("row"))
+              .groupBy("row.doc_id").agg(F.max_by("row", order).alias("row")).select("row.*"))
+    return kept.join(repeated, same, "left_anti").union(single)

@@ -119,6 +119,17 @@ def test_pipeline_drops_documents_that_share_80_percent(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(0, 200, 2))
 
 
+def test_one_row_stays_of_a_repeated_id(spark, odd_docs):
+    docs = spark.createDataFrame(
+        [(1, "one text of six words here", "a", 1.0, "x")] * 3 + [(2, None, "a", 1.0, "x"), (2, "longer", "b", 2.0, "y")]
+        + [(3, "One text of six words here", "a", 1.0, "x")] * 2 + [(4, "alone", "a", None, None)]
+        + [(None, "no id", "a", 1.0, "x")] * 2, odd_docs.schema)
+    kept = minhash.drop_near_duplicates(docs)
+    assert kept.schema.names == docs.schema.names
+    assert sorted((r.doc_id or 0, r.text, r.source) for r in kept.collect()) == [
+        (0, "no id", "a"), (0, "no id", "a"), (1, "one text of six words here", "a"), (2, "longer", "b"), (4, "alone", "a")]
+
+
 @pytest.mark.parametrize(("job", "label", "share"), [(toxicity.toxicity_scores, "toxic", 0.95),
                                                      (quality.quality_scores, "quality", 0.95)])
 def test_scores_hold_on_documents_kept_out_of_training(spark, data_root, job, label, share):
