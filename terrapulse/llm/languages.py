@@ -112,7 +112,8 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Filter:
     labelled = labelled.select("doc_id", "text", "lang").where("lang is not null and text is not null and doc_id is not null")
     counts = labelled.groupBy("lang").count()
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.lit(1_000_003.0) * sample_rows / F.col("count")
-    sample = labelled.join(counts, "lang").where(chosen).select("lang", "text")
+    # One row for each language, far less than the filter that every task receives.
+    sample = labelled.join(F.broadcast(counts), "lang").where(chosen).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", TEXT_BYTES):
@@ -129,7 +130,7 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Filter:
     size = F.length(F.hex("gram"))
     counted = sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = counted.groupBy("lang", size.alias("size")).agg(F.sum("n").alias("total"))
-    shares = (counted.withColumn("size", size).join(totals, ["lang", "size"])
+    shares = (counted.withColumn("size", size).join(F.broadcast(totals), ["lang", "size"])
               .select("lang", "gram", (F.col("n") / F.col("total")).alias("share")).where(F.col("share") >= LEAST_SHARE))
     best = shares.groupBy("gram").agg(F.max("share").alias("most"), F.collect_list(F.struct("lang", "share")).alias("in"))
     kept = (best.select("gram", "most", F.inline("in")).where(F.col("share") >= WEAKEST * F.col("most"))
