@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrapulse.llm.common import binary_rows, documents, text_slices
-from terrapulse.llm.tokens import TextEncoder, tokenizer_file
+from terrapulse.llm.tokens import TextEncoder, kept_encoder, tokenizer_file
 from terrapulse.session import work_root
 
 STRIDE = 512  # positions between two entries of a rank directory
 SHARD_TOKENS = 1_000_000
 READ_TOKENS = 1_000_000
-TEXT_BYTES = 32_000_000
+TEXT_BYTES = 16_000_000
 SHARD_SCHEMA = "part int, shard int, doc_ids array<long>, ends array<long>, codes binary"
 
 
@@ -104,7 +104,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: bytes, end_id: int)
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         part, shard = TaskContext.get().partitionId(), 0
-        encoder = TextEncoder(shared.value)
+        encoder = kept_encoder(TextEncoder, shared.value)
         doc_ids, pieces, sizes = [], [], []
 
         def finished() -> pa.RecordBatch:

@@ -9,7 +9,9 @@ of the text. The result equals encoding every text on its own.
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+def kept_encoder(kind: type[TextEncoder], definition: bytes) -> TextEncoder:
+    """The encoder of this Python worker, built by the first task that asks for it.
+
+    This package travels with each task, so its own variables start afresh every
+    time; a module that only the worker process knows outlives the task.
+    """
+    kept = sys.modules.setdefault("terrapulse_worker", ModuleType("terrapulse_worker")).__dict__
+    known = kept.get(kind.__name__)
+    if known is None or known[0] != definition:
+        known = kept[kind.__name__] = (definition, kind(definition))
+    return known[1]
+
+
 class TextEncoder:
     """Encodes Arrow batches of texts with one tokenizer, no special tokens added."""
 
