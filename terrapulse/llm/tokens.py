@@ -26,6 +26,7 @@ MARK = "|"
 WORDS_PER_CALL = 100  # joined to one text
 TEXTS_PER_CALL = 100
 TEXTS_PER_GATHER = 500
+MOST_KNOWN = 300_000  # words whose ids are kept for later batches
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -61,6 +62,7 @@ class TextEncoder:
         self.keeps_spaces, self.keeps_lines = len(space) > 0, len(line) > 0
         self.cuts_signs = self._cuts_signs()
         self.marks = self._marks()
+        self.known = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         # The library's results take far more memory than the ids, so few are held at once.
@@ -94,7 +96,7 @@ class TextEncoder:
         texts = pc.fill_null(texts, "")
         rows, words = self._cut(texts)
         coded = words.dictionary_encode()
-        ids, starts, lengths = self._distinct(coded.dictionary)
+        ids, starts, lengths = self._coded(coded.dictionary)
         index = coded.indices.to_numpy()
         for first in range(0, len(texts), TEXTS_PER_GATHER):
             bounds = rows[first:first + TEXTS_PER_GATHER + 1]
@@ -131,6 +133,20 @@ class TextEncoder:
                                  pa.list_(pa.string()))
         return parts.offsets.to_numpy(), parts.flatten()
 
+    def _coded(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``_distinct``, but only words that no batch before had are encoded."""
+        texts, ids, starts, lengths = self.known
+        place = pc.index_in(words, value_set=texts)
+        new = words.filter(place.is_null())
+        new_ids, new_starts, new_lengths = self._distinct(new)
+        starts, lengths = np.concatenate([starts, len(ids) + new_starts]), np.concatenate([lengths, new_lengths])
+        ids = np.concatenate([ids, new_ids])
+        place = pc.fill_null(place, -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        place[place < 0] = len(texts) + np.arange(len(new))
+        if len(texts) < MOST_KNOWN:  # words come in the order of their first use, so the frequent ones are kept
+            self.known = (pa.concat_arrays([texts, new])[:MOST_KNOWN], ids, starts[:MOST_KNOWN], lengths[:MOST_KNOWN])
+        return ids, starts[place], lengths[place]
+
     def _distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of the distinct words in one array, with each word's start and length.
 
