@@ -8,6 +8,8 @@ partition count or task scheduling.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,16 +27,22 @@ def rounded(c: Column, places: int) -> Column:
     return F.round(c, places).cast("double")
 
 
+def _exact_or_double(total: Callable[[Column], Column], c: Column, places: int) -> Column:
+    """The exact total; with values beyond the decimals, that of the doubles."""
+    all_exact = F.count(exact(c)) == F.count(c)
+    return F.when(all_exact, rounded(total(exact(c)), places)).otherwise(F.round(total(c), places))
+
+
 def exact_sum(c: Column, places: int) -> Column:
-    return rounded(F.sum(exact(c)), places)
+    return _exact_or_double(F.sum, c, places)
 
 
 def exact_avg(c: Column, places: int) -> Column:
-    return rounded(F.avg(exact(c)), places)
+    return _exact_or_double(F.avg, c, places)
 
 
 def exact_max(c: Column, places: int) -> Column:
-    return rounded(F.max(exact(c)), places)
+    return F.round(F.max(c), places)
 
 
 def pct_change(current: Column, previous: Column, places: int = 1) -> Column:

@@ -1,9 +1,8 @@
-"""Incremental staging by id and ``ingested_at``.
+"""Incremental staging: only rows whose staged form changed are staged anew.
 
-Raw rows whose id is not staged with the same stamp are staged anew and replace
-staged rows with that id. So a row counts as new however old its stamp is: a
-delivery that came late, or readings of a station catalogued afterwards. Merges
-restamp a raw row whenever its values change.
+Time stamps cannot tell which rows changed: a value may be corrected under the stamp
+it had, and a delivery may come late. So the staged form of each raw row is compared
+with what is staged, by a hash of all its columns.
 """
 
 from __future__ import annotations
@@ -19,18 +18,22 @@ def incremental_stage(raw: DataFrame, staged: DataFrame | None,
                       raw_id: Callable[[], Column], keep_only_raw_keys: bool = False) -> DataFrame:
     """New staged table from the previous one and the raw table.
 
-    ``raw_id`` builds the staged id from raw columns. Changed ids are taken
-    before ``stage`` filters rows, so a row that no longer qualifies (a price
-    corrected to NULL) leaves staging. ``keep_only_raw_keys`` also drops staged
-    ids whose raw key disappeared (fallback rows replaced by real ones).
+    ``raw_id`` builds the staged id from raw columns. A row that ``stage`` no longer
+    lets through (a price corrected to NULL) leaves staging. ``keep_only_raw_keys``
+    also drops staged ids whose raw key disappeared (fallback rows replaced by real
+    ones).
     """
+    fresh = stage(raw)
     if staged is None:
-        return stage(raw)
-    known = staged.select(F.col(id_col).alias("_id"), F.col("ingested_at").alias("_stamp"))
-    changed = raw.join(known, (raw_id() == F.col("_id")) & F.col("ingested_at").eqNullSafe(F.col("_stamp")),
-                       "left_anti")
-    changed_ids = changed.select(raw_id().alias(id_col))
-    kept = staged.join(changed_ids, id_col, "left_anti")
-    if keep_only_raw_keys:
-        kept = kept.join(raw.select(raw_id().alias(id_col)), id_col, "left_semi")
-    return kept.unionByName(stage(changed))
+        return fresh
+    values = F.xxhash64(*fresh.columns)
+
+    def same_as(other: DataFrame) -> tuple[DataFrame, Column]:
+        return (other.select(F.col(id_col).alias("_id"), values.alias("_values")),
+                (F.col(id_col) == F.col("_id")) & (values == F.col("_values")))
+
+    changed = fresh.join(*same_as(staged), "left_anti")
+    kept = staged.join(*same_as(fresh), "left_semi")
+    if not keep_only_raw_keys:
+        kept = kept.unionByName(staged.join(raw.select(raw_id().alias(id_col)), id_col, "left_anti"))
+    return kept.unionByName(changed)

@@ -26,7 +26,7 @@ def heat_fire(climate: DataFrame, staged_fires: DataFrame) -> DataFrame:
 
 def heat_fire_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heat_fire(weather.climate_monthly(spark, tables_dir),
-                     fires.stage_fires(spark, tables_dir))
+                     fires.raw_columns(spark, tables_dir, ()).withColumnRenamed("acq_date", "acquired_date"))
 
 
 def price_clearing(monthly_prices: DataFrame, annual: DataFrame) -> DataFrame:

@@ -165,12 +165,13 @@ def clearing_release_changes(spark: SparkSession, tables_dir: str,
 # ------------------------------------------------------------------- staging
 
 def stage(raw: DataFrame) -> DataFrame:
+    """Staged clearing rows; an area too large for the column becomes NULL."""
     return raw.select(
         surrogate_key(*[F.col(c) for c in CLEARING_KEY]).alias("deforestation_id"),
         F.col("year").alias("deforestation_year"),
         F.upper(F.col("state")).alias("state_code"),
         blank_default(F.col("municipality"), "ESTADO").alias("municipality_name"),
-        F.col("area_km2").cast("decimal(12,4)").alias("area_km2"),
+        F.col("area_km2").try_cast("decimal(12,4)").alias("area_km2"),
         "biome", "class_name",
         decode(F.col("class_name"), CLEARING_CLASS_LABELS, "Outros").alias("class_label"),
         "ingested_at")
@@ -194,6 +195,10 @@ def state_years(staged: DataFrame) -> DataFrame:
 
 
 def annual_mart(staged: DataFrame) -> DataFrame:
+    return annual_rows(state_years(staged))
+
+
+def annual_rows(base: DataFrame) -> DataFrame:
     """State rows with change, running total and rank, plus one region row per year.
 
     One ``rollup(year, state_code)`` over the rounded state-year areas yields
@@ -201,7 +206,6 @@ def annual_mart(staged: DataFrame) -> DataFrame:
     sum of the already rounded state areas), so the clearing chain runs once.
     The windows then work per state series, the region being its own series.
     """
-    base = state_years(staged)
     rolled = (base.rollup("year", "state_code")
               .agg(F.sum(exact(F.col("area_km2"))).alias("_area"),
                    F.grouping("state_code").alias("_region"))

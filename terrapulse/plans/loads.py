@@ -36,7 +36,8 @@ class LoadResult:
     rejected: int
 
 
-def _quarantine(wh: Warehouse, source: str, validated: DataFrame, id_col: str) -> int:
+def quarantine(wh: Warehouse, source: str, validated: DataFrame, id_col: str) -> int:
+    """Append rejected rows with their errors, each once, and return how many were new."""
     rejected = validated.where(F.size("errors") > 0)
     existing = wh.read(f"quarantine/{source}")
     if existing is not None:
@@ -78,7 +79,7 @@ def load_fire_batch(wh: Warehouse, lines: DataFrame) -> LoadResult:
     The raw fire table is laid out by acquisition month.
     """
     validated = fires.validate_lines(lines)
-    rejected = _quarantine(wh, "fires", validated, "record_id")
+    rejected = quarantine(wh, "fires", validated, "record_id")
     new = fires.load_raw(validated).withColumn("acq_month", month_start(F.col("acq_date")))
     loaded = _append_new(wh, RAW_FIRES, new, fires.FIRE_KEY, "acq_month")
     return LoadResult("fires", loaded, rejected)
@@ -92,7 +93,7 @@ def read_raw_fires(wh: Warehouse) -> DataFrame | None:
 def load_weather_batch(wh: Warehouse, rows: DataFrame, stations: DataFrame) -> LoadResult:
     """Validate a batch of readings and append station-days the raw table lacks."""
     validated = weather.validate_reading_rows(rows)
-    rejected = _quarantine(wh, "weather", validated, "reading_id")
+    rejected = quarantine(wh, "weather", validated, "reading_id")
     new = (weather.load_readings(validated, stations)
            .withColumn("measure_month", month_start(F.col("measure_date"))))
     loaded = _append_new(wh, RAW_OBSERVATIONS, new, weather.READING_KEY, "measure_month")
@@ -113,7 +114,7 @@ def top_up_weather(wh: Warehouse, rows: DataFrame, stations: DataFrame, first: d
     """
     day = F.col("measure_date")
     validated = weather.validate_reading_rows(rows).where(day.isNull() | day.between(first, last))
-    rejected = _quarantine(wh, "weather", validated, "reading_id")
+    rejected = quarantine(wh, "weather", validated, "reading_id")
     new = weather.load_readings(validated, stations)
     stored = wh.read(RAW_OBSERVATIONS)
     if stored is not None:
@@ -132,7 +133,7 @@ def load_clearing_batch(wh: Warehouse, features: DataFrame,
                         start_year: int = params.CLEARING_START_YEAR,
                         end_year: int = params.CLEARING_END_YEAR) -> LoadResult:
     validated = clearing.validate_features(features)
-    rejected = _quarantine(wh, "clearing", validated, "feature_id")
+    rejected = quarantine(wh, "clearing", validated, "feature_id")
     merged = clearing.merge_releases(validated, start_year, end_year, wh.latest(RAW_CLEARING))
     out = wh.publish(RAW_CLEARING, merged)
     return LoadResult("clearing", out.count(), rejected)
@@ -140,14 +141,14 @@ def load_clearing_batch(wh: Warehouse, features: DataFrame,
 
 def load_station_batch(wh: Warehouse, entries: DataFrame) -> LoadResult:
     validated = weather.validate_station_entries(entries)
-    rejected = _quarantine(wh, "stations", validated, "catalog_row_id")
+    rejected = quarantine(wh, "stations", validated, "catalog_row_id")
     out = wh.publish(RAW_STATIONS, weather.merge_snapshots(validated, wh.latest(RAW_STATIONS)))
     return LoadResult("stations", out.count(), rejected)
 
 
 def load_price_batch(wh: Warehouse, rows: DataFrame, fallbacks: DataFrame) -> LoadResult:
     validated = prices.validate_parsed(prices.parse_rows(rows))
-    rejected = _quarantine(wh, "prices", validated, "sheet_row_id")
+    rejected = quarantine(wh, "prices", validated, "sheet_row_id")
     merged = prices.merge_rows(validated, fallbacks, rows, wh.latest(RAW_PRICES))
     out = wh.publish(RAW_PRICES, merged)
     return LoadResult("prices", out.count(), rejected)

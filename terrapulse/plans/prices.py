@@ -140,6 +140,18 @@ def replay_downloads(versions: DataFrame) -> DataFrame:
                          F.lit(False).alias("is_fallback"), "ingested_at")
 
 
+def merge_downloads(versions: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Workbook rows of the raw table after new downloads; stored rows come before them."""
+    versions = versions.withColumn("_seq", F.lit(1))
+    if stored is not None:
+        old = stored.where(~F.col("is_fallback")).select(
+            *PRICE_KEY, F.col("ingested_at").alias("landed_at"), "source_url",
+            *[F.col(c).alias(f"first_{c}") for c in PRICES], "unit", *PRICES,
+            F.lit(False).alias("changed_inside"), F.lit(0).alias("_seq"))
+        versions = old.unionByName(versions)
+    return replay_downloads(versions)
+
+
 def with_fallbacks(merged: DataFrame, fallbacks: DataFrame, latest_landing) -> DataFrame:
     """Append flagged fallback rows for products with no workbook row at all."""
     have = merged.select("product").distinct()
@@ -160,16 +172,10 @@ def merge_rows(validated: DataFrame, fallbacks: DataFrame, landed_rows: DataFram
     rebuilt for products with no workbook row at all; they carry the latest
     landing time seen so far.
     """
-    versions = download_versions(validated).withColumn("_seq", F.lit(1))
     landing = landed_rows.select("landed_at")
     if stored is not None:
-        old = stored.where(~F.col("is_fallback")).select(
-            *PRICE_KEY, F.col("ingested_at").alias("landed_at"), "source_url",
-            *[F.col(c).alias(f"first_{c}") for c in PRICES], "unit", *PRICES,
-            F.lit(False).alias("changed_inside"), F.lit(0).alias("_seq"))
-        versions = old.unionByName(versions)
         landing = landing.unionByName(stored.select(F.col("ingested_at").alias("landed_at")))
-    merged = replay_downloads(versions)
+    merged = merge_downloads(download_versions(validated), stored)
     return with_fallbacks(merged, fallbacks, landing.agg(F.max("landed_at")).scalar())
 
 
@@ -213,18 +219,28 @@ def price_merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- staging
 
 def stage(raw: DataFrame) -> DataFrame:
-    """Staged prices: fixed precision, tonne price derived from the sack price."""
+    """Staged prices: fixed precision, tonne price derived from the sack price.
+
+    A price too large for its column becomes NULL; the row stays.
+    """
+    return staged_columns(raw.where(has_price()))
+
+
+def has_price() -> Column:
+    return F.col("price_per_sack").isNotNull() | F.col("price_per_ton").isNotNull()
+
+
+def staged_columns(raw: DataFrame, *extra: Column) -> DataFrame:
     sack = F.col("price_per_sack")
     derived_ton = F.round(exact(sack) * F.lit(1000) / F.lit(60), 2)
-    return (raw.where(sack.isNotNull() | F.col("price_per_ton").isNotNull())
-            .select(
-                surrogate_key(*[F.col(c) for c in PRICE_KEY]).alias("price_id"),
-                "product", "reference_date",
-                F.upper(F.col("state")).alias("state_code"),
-                sack.cast("decimal(10,2)").alias("price_per_sack_brl"),
-                F.coalesce(F.col("price_per_ton").cast("decimal(10,2)"),
-                           derived_ton.cast("decimal(10,2)")).alias("price_per_ton_brl"),
-                "unit", "source_url", "is_fallback", "ingested_at"))
+    return raw.select(
+        surrogate_key(*[F.col(c) for c in PRICE_KEY]).alias("price_id"),
+        "product", "reference_date",
+        F.upper(F.col("state")).alias("state_code"),
+        sack.try_cast("decimal(10,2)").alias("price_per_sack_brl"),
+        F.coalesce(F.col("price_per_ton").try_cast("decimal(10,2)"),
+                   derived_ton.try_cast("decimal(10,2)")).alias("price_per_ton_brl"),
+        "unit", "source_url", "is_fallback", "ingested_at", *extra)
 
 
 def stage_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,12 +255,20 @@ MONTHLY_COLUMNS = ("reference_month", "product", "state_code", "avg_price_per_sa
 
 
 def monthly_mart(staged: DataFrame) -> DataFrame:
-    agg = staged.groupBy(month_start(F.col("reference_date")).alias("reference_month"),
+    return with_month_change(monthly_means(staged))
+
+
+def monthly_means(staged: DataFrame) -> DataFrame:
+    return staged.groupBy(month_start(F.col("reference_date")).alias("reference_month"),
                          "product", "state_code").agg(
         rounded(F.avg("price_per_sack_brl"), 2).alias("avg_price_per_sack_brl"),
         rounded(F.avg("price_per_ton_brl"), 2).alias("avg_price_per_ton_brl"),
         F.count(F.lit(1)).alias("record_count"))
-    out = with_previous(agg, ["product", "state_code"], "reference_month",
+
+
+def with_month_change(means: DataFrame) -> DataFrame:
+    """The monthly mart from its means: adds the previous row's price and the change."""
+    out = with_previous(means, ["product", "state_code"], "reference_month",
                         "avg_price_per_sack_brl", "prev_month_price", "mom_change_pct")
     return out.select(*MONTHLY_COLUMNS[:-2], F.year("reference_month").alias("year"),
                       F.month("reference_month").alias("month"))

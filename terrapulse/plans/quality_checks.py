@@ -6,7 +6,8 @@ tables it just wrote instead of recomputing them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,12 +83,31 @@ def full_report(tables) -> DataFrame:
     return union_all(parts)
 
 
-def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return not_null_report(materialized_tables(spark, tables_dir))
+def produced_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The table that the job of this name produces, such as ``stage_fires``."""
+    from terrapulse.plans import attribution, comparisons, fire_events, kpis
+    for module in (fires, clearing, weather, prices, kpis, attribution, comparisons, fire_events):
+        job = getattr(module, name, None)
+        if callable(job) and getattr(job, "__module__", None) == module.__name__ and "tables_dir" in signature(job).parameters:
+            return job(spark, tables_dir)
+    raise ValueError(f"no job produces a table named {name!r}")
 
 
-def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repeated_value_report(materialized_tables(spark, tables_dir))
+def check_not_null(spark: SparkSession, tables_dir: str, table: str | None = None,
+                   columns: Sequence[str] = ()) -> DataFrame:
+    """Count NULLs in ``columns`` of one produced table; by default in all declared ones."""
+    if table is None:
+        return not_null_report(materialized_tables(spark, tables_dir))
+    return not_null_checks(produced_table(spark, tables_dir, table), table, columns or NOT_NULL[table])
+
+
+def check_unique(spark: SparkSession, tables_dir: str, table: str | None = None, column: str | None = None) -> DataFrame:
+    """Repeated values in ``column`` of one produced table; by default in all declared ones."""
+    if table is None:
+        return repeated_value_report(materialized_tables(spark, tables_dir))
+    columns = [column] if column else UNIQUE[table]
+    produced = produced_table(spark, tables_dir, table)
+    return union_all([repeated_values(produced, table, c) for c in columns])
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:

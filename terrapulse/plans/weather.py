@@ -148,9 +148,9 @@ def _stations_for_readings(stations: DataFrame) -> DataFrame:
 
 def load_readings(validated: DataFrame, stations: DataFrame) -> DataFrame:
     """First valid reading per station-day of known stations; state from the station."""
-    tagged = validated.join(_stations_for_readings(stations), "station_code", "left")
+    tagged = validated.join(_stations_for_readings(stations), "station_code")
     first = first_per_key(
-        tagged, READING_KEY, READING_ORDER, keep=F.col("valid") & F.col("state").isNotNull(),
+        tagged, READING_KEY, READING_ORDER, keep=F.col("valid"),
         columns=[*READING_KEY, *READING_ORDER, "state", *MEASURE_COLUMNS])
     return first.select("reading_id", "station_code", "measure_date", "state",
                         *MEASURE_COLUMNS, F.col("landed_at").alias("ingested_at"))

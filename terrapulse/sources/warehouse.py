@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from terrapulse.session import work_root
+
 _VERSION_PREFIX = "v="
 # Written after a version's files are complete; clusters may turn _SUCCESS off.
 _COMMIT_MARKER = "_COMMITTED"
@@ -87,16 +89,30 @@ class Warehouse:
         schema = self.spark.read.text(f"{self.path(name)}-schema", wholetext=True).first()[0]
         return self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(self.path(name))
 
-    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        # A first append without rows may leave no file to take the columns from.
+    def _keep_schema(self, name: str, df: DataFrame) -> None:
+        # A first write without rows may leave no file to take the columns from.
         if not self.exists(f"{name}-schema"):
             self.spark.createDataFrame([(df.schema.json(),)], "schema string").coalesce(1).write.text(
                 f"{self.path(name)}-schema")
+
+    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        self._keep_schema(name, df)
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
+    def replace_partitions(self, name: str, df: DataFrame, partition: str) -> None:
+        """Overwrite the partitions that ``df`` has rows in and leave the others alone.
+
+        ``df`` is stored first: it may read the table, and a partition must not
+        vanish before its new rows exist.
+        """
+        ready = materialize(df, f"{work_root(self.spark, 'partitions')}/table")
+        self._keep_schema(name, ready)
+        (ready.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition).parquet(self.path(name)))
+
 
 def materialize(df: DataFrame, folder: str) -> DataFrame:
     """Write a frame to a new Parquet folder and read it back (lineage cut).

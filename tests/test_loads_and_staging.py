@@ -112,3 +112,33 @@ def test_empty_staging_takes_everything(spark):
     staged = incremental_stage(raw, empty, clearing.stage, "deforestation_id",
                                lambda: surrogate_key(*[F.col(c) for c in clearing.CLEARING_KEY]))
     assert staged.count() == 1
+
+
+def test_value_corrected_under_the_same_stamp_is_staged(spark):
+    at = datetime(2022, 3, 15)
+    raw = "year int, state string, municipality string, area_km2 double, biome string, class_name string, ingested_at timestamp"
+    before = spark.createDataFrame([(2020, "GO", "A", 10.0, "Cerrado", "d", at), (2020, "MT", "B", 1.0, "Cerrado", "d", at)], raw)
+    after = before.replace(10.0, 20.0)
+    staged = incremental_stage(after, clearing.stage(before), clearing.stage, "deforestation_id",
+                               lambda: surrogate_key(*[F.col(c) for c in clearing.CLEARING_KEY]))
+    assert _same(staged, clearing.stage(after))
+
+
+def test_values_beyond_the_columns_stop_nothing(spark):
+    at = datetime(2022, 3, 15)
+    features = spark.createDataFrame([(1, "r", at, ("2020", "GO", "1e9", "A")), (2, "r", at, ("2020", "MT", "2", "B"))],
+                                     FEATURE_SCHEMA)
+    staged = clearing.stage(clearing.merge_releases(clearing.validate_features(features)))
+    assert {r.state_code: r.area_km2 for r in staged.collect()} == {"GO": None, "MT": 2}
+    header = ["uf", "data", "preco"]
+    rows = spark.createDataFrame([(1, "s.xlsx", "soja", at, 2, header, ["GO", "2024-01-01", "1000000000"])], ROW_SCHEMA)
+    fallbacks = spark.createDataFrame([], "fallback_id long, product string, reference_date date, "
+                                          "state string, price_per_sack double, unit string")
+    merged = prices.merge_rows(prices.validate_parsed(prices.parse_rows(rows)), fallbacks, rows)
+    assert [(r.price_per_sack_brl, r.price_per_ton_brl) for r in prices.stage(merged).collect()] == [(None, None)]
+
+
+def test_weekly_power_of_extreme_detections(spark):
+    lines = fire_lines(spark, [(1, "a.csv", ts(1), 2, {"frp": "5"}), (2, "a.csv", ts(1), 3, {"frp": "1e25", "acq_time": "1722"})])
+    week = fires.weekly_mart(fires.stage(fires.load_raw(fires.validate_lines(lines)))).first()
+    assert (week.max_frp_mw, week.total_frp_mw, week.avg_frp_mw) == (1e25, 1e25, 5e24)

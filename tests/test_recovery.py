@@ -79,7 +79,7 @@ def test_percent_change_is_rounded_once(spark):
 
 def test_huge_measure_does_not_fail_a_sum(spark):
     df = spark.createDataFrame([(1e25,), (2.5,)], "x double")
-    assert df.agg(exact_sum(F.col("x"), 2)).first()[0] == 2.5
+    assert df.agg(exact_sum(F.col("x"), 2)).first()[0] == 1e25
 
 
 def test_combining_accents_and_composed_ones_are_equal(spark):
