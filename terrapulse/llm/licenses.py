@@ -85,16 +85,17 @@ def scan(text: str | None, notices: list[Notice]
     """
     words = (text or "").encode("utf-8", "replace").translate(FOLDED).split()
     joined = b" %b " % b" ".join(words)
+    spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
     base, spans = [], []
     for label, phrase in PHRASES:
         for at in _places(joined, b" %b " % phrase.encode()):
-            word = joined.count(b" ", 0, at)
+            word = int(np.searchsorted(spaces, at))
             base.append((label, word))
             spans.append((label, word, word + phrase.count(" ") + 1, 1.0))
     for notice in notices:
         for start, end, errors in notice.find(joined):
-            spans.append((notice.label, joined.count(b" ", 0, start) - 1, joined.count(b" ", 0, end),
-                          1 - errors / len(notice.words)))
+            first, after = np.searchsorted(spaces, [start, end]).tolist()
+            spans.append((notice.label, first - 1, after, 1 - errors / len(notice.words)))
     return len(words), base, sorted(spans, key=lambda span: (span[1], span[2], span[0]))
 
 

@@ -211,15 +211,17 @@ def drop_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Of rows that share this doc_id, one with the longest text stays, always the
     same one. Rows without a doc_id all stay.
     """
-    dropped = near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("dropped")).distinct()
-    kept = docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
-    repeated = stored(docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("repeated")).count()
-                      .where("count > 1").select("repeated"), "repeated-ids")
+    def all_columns(rows: DataFrame) -> DataFrame:  # joins by name put doc_id first
+        return rows.select(*[f"`{c}`" for c in docs.columns])
+
+    dropped = near_duplicates(docs, percent).where("not kept").select("doc_id").distinct()
+    kept = all_columns(docs.join(dropped, "doc_id", "left_anti"))
+    repeated = stored(docs.where("doc_id is not null").select("doc_id").groupBy("doc_id").count()
+                      .where("count > 1").select("doc_id"), "repeated-ids")
     if repeated.isEmpty():  # the usual case, in which no text has to move
         return kept
     kept = stored(kept, "kept-rows")
-    same = F.col("doc_id") == F.col("repeated")
     order = F.struct(F.length("row.text"), F.sha2(F.to_json("row"), 256))
-    single = (kept.join(repeated, same, "left_semi").select(F.struct("*").alias("row"))
+    single = (kept.join(repeated, "doc_id", "left_semi").select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"))
               .groupBy("row.doc_id").agg(F.max_by("row", order).alias("row")).select("row.*"))
-    return kept.join(repeated, same, "left_anti").union(single)
+    return all_columns(kept.join(repeated, "doc_id", "left_anti")).union(single)

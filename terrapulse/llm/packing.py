@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrapulse.llm.common import binary_rows, documents, stored, text_slices
-from terrapulse.llm.tokens import TextEncoder, tokenizer_file
+from terrapulse.llm.tokens import TextEncoder, kept_encoder, tokenizer_file
 
 CAPACITY = 2048
-TEXT_BYTES = 32_000_000
+TEXT_BYTES = 8_000_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, part int, nth long"
 
 
@@ -140,7 +140,7 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, end_id: int, capacity: int)
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        encoder = TextEncoder(shared.value)
+        encoder = kept_encoder(TextEncoder, shared.value)
         for batch in text_slices(batches, "text", TEXT_BYTES):
             at = 0
             for flat, ends in encoder.slices(batch.column("text"), end_id):
@@ -167,11 +167,13 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, end_id: int, capacity: int)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, PIECE_SCHEMA)
 
 
-def pack(docs: DataFrame, tokenizer: bytes, end_id: int = 0, capacity: int = CAPACITY) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: bytes, end_id: int = 0, capacity: int = CAPACITY,
+         with_ids: bool = True) -> DataFrame:
     """Pack all documents into as few sequences as possible.
 
     Returns a row per piece: doc_id, piece, start, length, ids (little-endian
-    unsigned 32-bit), sequence_id and offset, its place there. Every document
+    unsigned 32-bit), ids_crc32, sequence_id and offset, its place there. Without
+    ids, these need not move to where pieces meet their places. Every document
     yields at least its end token. Repeated rows are packed as often as they
     occur. An empty table gives no rows.
     """
@@ -185,20 +187,23 @@ def pack(docs: DataFrame, tokenizer: bytes, end_id: int = 0, capacity: int = CAP
         "place_length long, first long, end long, sequence long, offset long")
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     earlier = by_task.select("part", "length", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
+    carried = (["ids"] if with_ids else []) + ["ids_crc32"]
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "piece", "start", "length", "part", "nth", *carried)
     ranked = pieces.join(earlier, ["part", "length"]).withColumn("rank", F.col("base") + F.col("nth"))
     # The plan's size depends on the capacity alone, not on the documents.
     return ranked.join(F.broadcast(plan), (F.col("length") == F.col("place_length"))
                        & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end"))).select(
-        "doc_id", "piece", "start", "length", "ids",
+        "doc_id", "piece", "start", "length", *carried,
         (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset")
 
 
-def packing_digest(docs: DataFrame, tokenizer_name: str = "byte_bpe_50k.json", end_id: int = 0) -> DataFrame:
-    """The packing of documents with a crc32 of each piece's ids in their place."""
-    return pack(docs, tokenizer_file(tokenizer_name), end_id).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+def packed_tokens(docs: DataFrame, tokenizer_name: str = "byte_bpe_50k.json", end_id: int = 0) -> DataFrame:
+    """The packing of documents with the token ids of each piece."""
+    return pack(docs, tokenizer_file(tokenizer_name), end_id)
 
 
-def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pack the whole documents table; one row per piece, see ``packing_digest``."""
-    return packing_digest(documents(spark, tables_dir))
+def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_name: str = "byte_bpe_50k.json",
+                   end_id: int = 0) -> DataFrame:
+    """Pack the whole documents table; one row per piece, with a crc32 in place of its ids."""
+    return pack(documents(spark, tables_dir), tokenizer_file(tokenizer_name), end_id, with_ids=False)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrapulse.llm.common import documents, fold, text_slices
+from terrapulse.llm.common import documents, fold, stored, text_slices
 from terrapulse.sources.landed import read_table
 
 SLOTS_LOG2 = 20
@@ -40,27 +40,28 @@ def slots(text: str | None) -> np.ndarray:
     return (grams * MIXERS[0] >> np.uint64(64 - SLOTS_LOG2)).astype(np.int64)
 
 
-def fit(features: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights per slot, and the bias, from distinct slots and 0/1 label of each row."""
-    size = 1 << SLOTS_LOG2
-    z, n, weights = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
-    for _ in range(EPOCHS):
-        for own, label in zip(features, labels, strict=True):
-            at = np.append(own, size)  # the last slot is the bias, which is not penalized
-            zs, ns = z[at], n[at]
-            penalty = np.full(len(at), L1)
-            penalty[-1] = 0
-            w = np.where(np.abs(zs) <= penalty, 0.0,
-                         (np.sign(zs) * penalty - zs) / ((BETA + np.sqrt(ns)) / ALPHA + L2))
-            gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
-            rate = (np.sqrt(ns + gradient ** 2) - np.sqrt(ns)) / ALPHA
-            z[at] += gradient - rate * w
-            n[at] += gradient ** 2
-    penalty = np.full(size + 1, L1)
-    penalty[-1] = 0
-    weights = np.where(np.abs(z) <= penalty, 0.0,
-                       (np.sign(z) * penalty - z) / ((BETA + np.sqrt(n)) / ALPHA + L2))
-    return weights[:-1], float(weights[-1])
+class Model:
+    """FTRL-proximal state: sums ``z`` and ``n`` of every slot, the last being the bias."""
+
+    def __init__(self, z: np.ndarray | None = None, n: np.ndarray | None = None):
+        size = (1 << SLOTS_LOG2) + 1
+        self.z, self.n = (np.zeros(size) if a is None else a.copy() for a in (z, n))
+
+    def weights(self, at: np.ndarray | slice) -> np.ndarray:
+        """Weights of slots; the last of them must be the bias, which is not penalized."""
+        z, n = self.z[at], self.n[at]
+        penalty = np.full(len(z), L1)
+        penalty[-1] = 0
+        return np.where(np.abs(z) <= penalty, 0.0,
+                        (np.sign(z) * penalty - z) / ((BETA + np.sqrt(n)) / ALPHA + L2))
+
+    def learn(self, own: np.ndarray, label: float) -> None:
+        at = np.append(own, len(self.z) - 1)
+        w, n = self.weights(at), self.n[at]
+        gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
+        rate = (np.sqrt(n + gradient ** 2) - np.sqrt(n)) / ALPHA
+        self.z[at] += gradient - rate * w
+        self.n[at] += gradient ** 2
 
 
 class Scorer:
@@ -103,21 +104,27 @@ def train(docs: DataFrame, labels: DataFrame) -> list[tuple[int, float]]:
                  pa.array([np.unique(slots(t.as_py())).astype("<u4").tobytes() for t in batch.column("text")],
                           pa.binary())], names=["doc_id", "toxic", "slots"])
 
-    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features, targets = [], []
-        for batch in batches:
-            features += [np.frombuffer(s.as_py(), "<u4") for s in batch.column("slots")]
-            targets += batch.column("toxic").to_pylist()
-        weights, bias = fit(features, np.array(targets))
-        kept = np.flatnonzero(weights)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(kept, -1)), pa.array(np.append(weights[kept], bias))], names=["slot", "weight"])
-
-    # One task sees the bounded sample, in an order that doesn't depend on the input's.
-    model = (rows.mapInArrow(featured, "doc_id long, toxic double, slots binary")
-             .repartition(1).sortWithinPartitions(F.hash("doc_id"), "doc_id", "slots")
-             .mapInArrow(fitted, "slot long, weight double"))
-    return [tuple(row) for row in model.collect()]
+    # One task at a time sees the bounded sample, in an order that doesn't depend on
+    # the input's. Texts may be long, so features stay on disk between epochs.
+    features = stored(rows.mapInArrow(featured, "doc_id long, toxic double, slots binary"), "toxicity-features")
+    in_order = features.repartition(1).sortWithinPartitions(F.hash("doc_id"), "doc_id", "slots")
+    model = Model()
+    for _ in range(EPOCHS):
+        state = docs.sparkSession.sparkContext.broadcast((model.z, model.n))
+
+        def epoch(batches: Iterator[pa.RecordBatch], state=state) -> Iterator[pa.RecordBatch]:
+            model = Model(*state.value)
+            for batch in batches:
+                for own, label in zip(batch.column("slots"), batch.column("toxic").to_pylist(), strict=True):
+                    model.learn(np.frombuffer(own.as_buffer(), "<u4"), label)
+            yield pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in (model.z, model.n)], names=["z", "n"])
+
+        for z, n in in_order.mapInArrow(epoch, "z binary, n binary").collect():  # one row; none without a sample
+            model = Model(np.frombuffer(z), np.frombuffer(n))
+        state.destroy()
+    weights = model.weights(slice(None))
+    kept = np.flatnonzero(weights[:-1])
+    return [(-1, float(weights[-1])), *zip(kept.tolist(), weights[kept].tolist(), strict=True)]
 
 
 def _scored(docs: DataFrame, model: list[tuple[int, float]], finish: Callable, schema) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 
@@ -55,12 +56,20 @@ def test_masking_keeps_columns_and_other_texts(spark, odd_docs):
 def test_notices_with_errors_and_base_phrases():
     notices = [licenses.Notice(*n) for n in licenses.NOTICES]
     count, base, spans = licenses.scan("x. Licensed under the Apachee Licence, Version 2.0! MIT-License", notices)
-    assert (count, base) == (12, [("mit", 10)]) or (count, base) == (11, [("mit", 9)])
+    assert (count, base) == (11, [("mit", 9)])
     assert {s[0] for s in spans} == {"apache", "mit"}
     assert licenses.scan(None, notices) == (0, [], [])
     assert licenses.scan("permit licenses", notices)[1:] == ([], [])
 
 
+def test_long_repetitive_text_is_scanned_in_proportion():
+    notices = [licenses.Notice(*n) for n in licenses.NOTICES]
+    start = time.process_time()
+    count, base, spans = licenses.scan("mit license " * 200_000, notices)
+    assert (count, len(base), base[-1]) == (400_000, 200_000, ("mit", 399_998))
+    assert time.process_time() - start < 20
+
+
 def test_near_duplicates_equal_brute_force(spark):
     pick = random.Random(5)
     words = [f"w{i}" for i in range(300)]
@@ -139,6 +148,23 @@ def test_scores_hold_on_documents_kept_out_of_training(spark, data_root, job, la
     assert sum(p == y for p, y in rows) >= share * len(rows)
 
 
+def test_toxic_documents_are_found(spark, data_root):
+    folder = str(data_root / "sf0.1")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    rows = toxicity.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").select("predicted", "toxic").collect()
+    hits = sum(p and y for p, y in rows)
+    assert hits >= 0.7 * sum(y for _, y in rows) and hits >= 0.95 * sum(p for p, _ in rows)
+
+
+def test_columns_named_like_those_in_between(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f", 1, "x", 2), (2, "a b c d e f", 1, "y", 3), (3, "other", 1, "z", 4),
+                                  (3, "other text", 1, "z", 4)],
+                                 "doc_id int, text string, dropped int, repeated string, row int")
+    kept = minhash.drop_near_duplicates(docs)
+    assert kept.schema == docs.schema
+    assert sorted(r.text for r in kept.collect()) == ["a b c d e f", "other text"]
+
+
 def test_classifiers_take_odd_rows_and_no_labels(spark, odd_docs):
     labels = spark.createDataFrame([(None, 1, 1), (3, None, None)], "doc_id long, quality int, toxic int")
     model = toxicity.train(odd_docs, labels)
