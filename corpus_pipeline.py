@@ -38,7 +38,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenize and pack; one row per piece with its sequence and place there."""
-    return packing.packing_digest(docs)
+    return packing.packed_tokens(docs)
 
 
 STAGES = [
