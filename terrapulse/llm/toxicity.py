@@ -104,27 +104,36 @@ def train(docs: DataFrame, labels: DataFrame) -> list[tuple[int, float]]:
                  pa.array([np.unique(slots(t.as_py())).astype("<u4").tobytes() for t in batch.column("text")],
                           pa.binary())], names=["doc_id", "toxic", "slots"])
 
-    # One task at a time sees the bounded sample, in an order that doesn't depend on
-    # the input's. Texts may be long, so features stay on disk between epochs.
-    features = stored(rows.mapInArrow(featured, "doc_id long, toxic double, slots binary"), "toxicity-features")
-    in_order = features.repartition(1).sortWithinPartitions(F.hash("doc_id"), "doc_id", "slots")
-    model = Model()
+    # One task at a time reads the bounded sample, in an order that doesn't depend on the
+    # input's. Texts may be long, so features stay on disk, and the model passes from
+    # epoch to epoch as a row ahead of them.
+    features = stored(rows.mapInArrow(featured, "doc_id long, toxic double, slots binary"), "toxicity-features").select(
+        F.lit(None).cast("binary").alias("z"), F.lit(None).cast("binary").alias("n"), "*")
+
+    def epoch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Model()
+        for batch in batches:
+            for z, n, own, label in zip(*(batch.column(c) for c in ("z", "n", "slots", "toxic")), strict=True):
+                if z.is_valid:
+                    model = Model(np.frombuffer(z.as_buffer()), np.frombuffer(n.as_buffer()))
+                else:
+                    model.learn(np.frombuffer(own.as_buffer(), "<u4"), label.as_py())
+        yield pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in (model.z, model.n)], names=["z", "n"])
+
+    def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for z, n in zip(batch.column("z"), batch.column("n"), strict=True):
+                weights = Model(np.frombuffer(z.as_buffer()), np.frombuffer(n.as_buffer())).weights(slice(None))
+                kept = np.flatnonzero(weights[:-1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.append(kept, -1)), pa.array(weights[np.append(kept, -1)])], names=["slot", "weight"])
+
+    ahead = features.limit(0)
     for _ in range(EPOCHS):
-        state = docs.sparkSession.sparkContext.broadcast((model.z, model.n))
-
-        def epoch(batches: Iterator[pa.RecordBatch], state=state) -> Iterator[pa.RecordBatch]:
-            model = Model(*state.value)
-            for batch in batches:
-                for own, label in zip(batch.column("slots"), batch.column("toxic").to_pylist(), strict=True):
-                    model.learn(np.frombuffer(own.as_buffer(), "<u4"), label)
-            yield pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in (model.z, model.n)], names=["z", "n"])
-
-        for z, n in in_order.mapInArrow(epoch, "z binary, n binary").collect():  # one row; none without a sample
-            model = Model(np.frombuffer(z), np.frombuffer(n))
-        state.destroy()
-    weights = model.weights(slice(None))
-    kept = np.flatnonzero(weights[:-1])
-    return [(-1, float(weights[-1])), *zip(kept.tolist(), weights[kept].tolist(), strict=True)]
+        in_order = ahead.unionByName(features, allowMissingColumns=True).coalesce(1).sortWithinPartitions(
+            F.col("z").isNull(), F.hash("doc_id"), "doc_id", "slots")
+        ahead = stored(in_order.mapInArrow(epoch, "z binary, n binary"), "toxicity-model")
+    return [tuple(row) for row in ahead.mapInArrow(finished, "slot long, weight double").collect()]
 
 
 def _scored(docs: DataFrame, model: list[tuple[int, float]], finish: Callable, schema) -> DataFrame:
