@@ -2,9 +2,9 @@
 marts, check quality and raise the fire alert.
 
 All state lives in a warehouse folder; running again with the same landed
-tables changes no raw or staged row (loads are idempotent and staging only
-picks up rows stamped after its high-water mark), while marts and the KPI row
-are republished in full.
+tables changes no raw or staged row (loads are idempotent and staging only takes
+rows whose staged form changed), while marts and the KPI row are republished in
+full. To read only new deliveries, see ``catch_up``.
 """
 
 from __future__ import annotations
