@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrapulse.functions import (decode, exact, exact_avg, exact_max, exact_sum, hhmm_text,
@@ -328,11 +328,13 @@ def trailing_windows(raw: DataFrame, days: int = params.TRAILING_DAYS,
     Works on batch and streaming frames alike; each detection counts in the
     days + 1 windows ending on its date and the following days.
     """
+    return _in_windows(raw, days, threshold, F.count(F.lit(1)), F.max("frp"), F.count_if(F.col("confidence") == "h"))
+
+
+def _in_windows(rows: DataFrame, days: int, threshold: int, fires: Column, strongest_mw: Column, high: Column) -> DataFrame:
     ts = F.col("acq_date").cast("timestamp_ntz")
-    windows = raw.groupBy(F.window(ts, f"{days + 1} days", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("total_fires"),
-        F.max("frp").alias("max_frp_mw"),
-        F.count_if(F.col("confidence") == "h").alias("high_confidence_count"))
+    windows = rows.groupBy(F.window(ts, f"{days + 1} days", "1 day").alias("w")).agg(
+        fires.alias("total_fires"), strongest_mw.alias("max_frp_mw"), high.alias("high_confidence_count"))
     return windows.select(
         F.to_date(F.col("w.start")).alias("window_start"),
         F.date_sub(F.to_date(F.col("w.end")), 1).alias("window_end"),
@@ -344,10 +346,14 @@ def daily_alerts(raw: DataFrame, days: int = params.TRAILING_DAYS,
                  threshold: int = params.TRAILING_FIRE_THRESHOLD) -> DataFrame:
     """Every date whose trailing window [d - days, d] exceeds the threshold.
 
-    The batch form of the streaming daily alert (same sliding-window
-    aggregate), for backfills and audits of past alerts.
+    The batch form of the streaming daily alert, for backfills and audits of past
+    alerts. Detections are counted by day first, so that only one row for each day
+    enters its windows.
     """
-    return trailing_windows(raw, days, threshold).where(F.col("total_fires") > F.lit(threshold))
+    daily = raw.groupBy("acq_date").agg(F.count(F.lit(1)).alias("fires"), F.max("frp").alias("frp"),
+                                        F.count_if(F.col("confidence") == "h").alias("high"))
+    return _in_windows(daily, days, threshold, F.sum("fires"), F.max("frp"), F.sum("high")).where(
+        F.col("total_fires") > F.lit(threshold))
 
 
 def trailing_alert_history(spark: SparkSession, tables_dir: str,
