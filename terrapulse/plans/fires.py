@@ -194,6 +194,11 @@ def weekly_counts(staged: DataFrame, threshold: int = params.WEEKLY_FIRE_THRESHO
         (F.col("fire_count") >= F.lit(threshold)).alias("alert_threshold_exceeded"))
 
 
+WEEKLY_COLUMNS = ("week_start", "week_end", "year", "week_number", "fire_count", "high_confidence_count",
+                  "nominal_confidence_count", "day_fires", "night_fires", "avg_frp_mw", "max_frp_mw",
+                  "total_frp_mw", "alert_threshold_exceeded")
+
+
 def with_week_change(weekly: DataFrame) -> DataFrame:
     """Add the previous row's count and the week-over-week change.
 
@@ -321,20 +326,21 @@ def trailing_fire_stats(spark: SparkSession, tables_dir: str, as_of: date = para
     return trailing_stats(raw_columns(spark, tables_dir, ("frp", "confidence")), as_of, days)
 
 
-def trailing_windows(raw: DataFrame, days: int = params.TRAILING_DAYS,
-                     threshold: int = params.TRAILING_FIRE_THRESHOLD) -> DataFrame:
-    """Per day d, detections dated in [d - days, d], as sliding event-time windows.
+def day_counts(raw: DataFrame) -> DataFrame:
+    """Detections, strongest FRP and high-confidence detections of each day; also of a stream."""
+    return raw.groupBy("acq_date").agg(F.count(F.lit(1)).alias("fires"), F.max("frp").alias("frp"),
+                                       F.count_if(F.col("confidence") == "h").alias("high"))
 
-    Works on batch and streaming frames alike; each detection counts in the
-    days + 1 windows ending on its date and the following days.
-    """
-    return _in_windows(raw, days, threshold, F.count(F.lit(1)), F.max("frp"), F.count_if(F.col("confidence") == "h"))
 
+def trailing_windows(daily: DataFrame, days: int = params.TRAILING_DAYS,
+                     threshold: int = params.TRAILING_FIRE_THRESHOLD) -> DataFrame:
+    """Per day d, detections dated in [d - days, d], from ``day_counts``.
 
-def _in_windows(rows: DataFrame, days: int, threshold: int, fires: Column, strongest_mw: Column, high: Column) -> DataFrame:
+    Only one row for each day enters the days + 1 windows that hold it.
+    """
     ts = F.col("acq_date").cast("timestamp_ntz")
-    windows = rows.groupBy(F.window(ts, f"{days + 1} days", "1 day").alias("w")).agg(
-        fires.alias("total_fires"), strongest_mw.alias("max_frp_mw"), high.alias("high_confidence_count"))
+    windows = daily.groupBy(F.window(ts, f"{days + 1} days", "1 day").alias("w")).agg(
+        F.sum("fires").alias("total_fires"), F.max("frp").alias("max_frp_mw"), F.sum("high").alias("high_confidence_count"))
     return windows.select(
         F.to_date(F.col("w.start")).alias("window_start"),
         F.date_sub(F.to_date(F.col("w.end")), 1).alias("window_end"),
@@ -347,13 +353,9 @@ def daily_alerts(raw: DataFrame, days: int = params.TRAILING_DAYS,
     """Every date whose trailing window [d - days, d] exceeds the threshold.
 
     The batch form of the streaming daily alert, for backfills and audits of past
-    alerts. Detections are counted by day first, so that only one row for each day
-    enters its windows.
+    alerts.
     """
-    daily = raw.groupBy("acq_date").agg(F.count(F.lit(1)).alias("fires"), F.max("frp").alias("frp"),
-                                        F.count_if(F.col("confidence") == "h").alias("high"))
-    return _in_windows(daily, days, threshold, F.sum("fires"), F.max("frp"), F.sum("high")).where(
-        F.col("total_fires") > F.lit(threshold))
+    return trailing_windows(day_counts(raw), days, threshold).where(F.col("total_fires") > F.lit(threshold))
 
 
 def trailing_alert_history(spark: SparkSession, tables_dir: str,

@@ -3,6 +3,8 @@ restart with a second arrival of files."""
 
 from __future__ import annotations
 
+import datetime
+import glob
 import os
 import tempfile
 
@@ -43,10 +45,10 @@ def test_fire_stream_equals_batch_across_restart(spark, sf0001):
                                   f"{root}/ckpt/trailing", threshold=20)
     batch_raw = fires.load_fire_detections(spark, sf0001)
     assert _same(loads.read_raw_fires(wh), batch_raw)
-    weekly = wh.latest(fire_rollups.WEEKLY_TABLE)
+    weekly = fire_rollups.read_weeks(wh)
     assert _same(weekly, fires.weekly_counts(fires.stage(batch_raw)))
     trailing = wh.latest(fire_rollups.TRAILING_TABLE)
-    expected = fire_rollups.trailing_rollup(batch_raw, threshold=20).where("total_fires > 20")
+    expected = fires.daily_alerts(batch_raw, threshold=20)
     assert _same(trailing, expected)
     rejected = fires.validate_fires(spark, sf0001).where(~F.col("valid")).count()
     assert wh.read("quarantine/fires").count() == rejected
@@ -57,7 +59,7 @@ def test_trailing_windows_cover_days_plus_one_dates(spark):
                                 "acq_date string, frp double, confidence string") \
         .withColumn("acq_date", F.to_date("acq_date"))
     rows = {r.window_end.isoformat(): r.total_fires
-            for r in fire_rollups.trailing_rollup(raw, 7, 0).collect()}
+            for r in fires.trailing_windows(fires.day_counts(raw), 7, 0).collect()}
     assert rows["2024-09-10"] == 2 and rows["2024-09-03"] == 1 and rows["2024-09-11"] == 1
     assert rows["2024-09-17"] == 1 and "2024-09-18" not in rows
 
@@ -103,3 +105,48 @@ def test_price_stream_limited_to_chosen_products(spark, sf001):
     got = wh.latest(loads.RAW_PRICES)
     assert _same(got.select(*expected.columns), expected)
     assert {r.product for r in got.select("product").distinct().collect()} <= {"sorgo", "algodao"}
+
+
+def test_late_rows_rewrite_only_their_year(spark):
+    folder = tempfile.mkdtemp(prefix="terrapulse-stream-")
+    wh = Warehouse(spark, f"{folder}/wh")
+    template = "acq_date date, frp double, confidence string, daynight string"
+
+    def weeks(*days):
+        raw = spark.createDataFrame([(datetime.date.fromisoformat(d), 1.0, "h", "D") for d in days], template)
+        return fires.weekly_counts(fires.slim_stage(raw))
+
+    fire_rollups.update_weeks(wh, weeks("2022-05-03", "2023-05-02", "2023-06-06"))
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{folder}/wh/{fire_rollups.WEEKLY_TABLE}/year=2022/*")}
+    fire_rollups.update_weeks(wh, weeks("2023-05-02", "2023-05-03"))
+    fire_rollups.update_weeks(wh, weeks())
+    assert before == {f: os.path.getmtime(f) for f in glob.glob(f"{folder}/wh/{fire_rollups.WEEKLY_TABLE}/year=2022/*")}
+    assert _same(fire_rollups.read_weeks(wh), weeks("2022-05-03", "2023-05-02", "2023-05-03", "2023-06-06"))
+
+
+def test_feed_file_stream_takes_each_file_once(spark):
+    folder = tempfile.mkdtemp(prefix="terrapulse-stream-")
+    wh = Warehouse(spark, f"{folder}/wh")
+    header = "latitude,longitude,bright_ti4,scan,track,acq_date,acq_time,satellite,instrument,confidence,version,bright_ti5,frp,daynight\n"
+
+    def put(name, content):
+        path = f"{folder}/landing/{name}"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as fh:
+            fh.write(content)
+
+    def record(latitude):  # made up for the test
+        return f"{latitude},-47.2,330.1,0.5,0.4,2024-09-05,449,N20,VIIRS,n,2.0NRT,290.2,12.5,N\n"
+
+    def run():
+        ingest.ingest_feed_files(spark, f"{folder}/landing", wh, f"{folder}/ckpt", 2010, 2024, 1)
+        return sorted(r.latitude for r in loads.read_raw_fires(wh).collect())
+
+    put("fires/landed_at=1000000/a.csv", header + record(-11.5) + record("north"))
+    put("fires/landed_at=2000000/a.csv", header + record(-11.5) + record(-12.5))
+    for name in ("stations/s.json", "clearing/c.geojson", "weather/station_code=A001/w.json", "prices/p.xlsx"):
+        put(name, "unreadable")
+    assert run() == [-12.5, -11.5]
+    put("fires/landed_at=3000000/b.csv", header + record(-13.5))
+    assert run() == run() == [-13.5, -12.5, -11.5]
+    assert wh.read("quarantine/fires").count() == 1
