@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from itertools import chain
 
 from pyspark.sql import Column
@@ -44,6 +45,19 @@ def fold_accents(c: Column) -> Column:
     return F.translate(F.regexp_replace(c, r"\p{Mn}+", ""), ACCENTED, UNACCENTED)
 
 
+def _marked_capitals() -> tuple[str, str]:
+    """Latin capitals that carry marks, and the letters A to Z under them."""
+    parts = {chr(i): unicodedata.normalize("NFD", chr(i)) for i in range(0xC0, 0x1F00)}
+    plain = {letter: p[0] for letter, p in parts.items() if len(p) > 1 and "A" <= p[0] <= "Z"}
+    return "".join(plain), "".join(plain.values())
+
+
+def place_name(c: Column) -> Column:
+    """One spelling of a place name: capitals without marks, single spaces."""
+    plain = F.translate(F.regexp_replace(F.upper(c), r"\p{Mn}+", ""), *_marked_capitals())
+    return strip_space(F.regexp_replace(plain, r"(?U)\s+", " "))
+
+
 def canonical_state(raw: Column) -> Column:
     """Raw state text to a two-letter code, or NULL when it cannot be resolved.
 

@@ -53,6 +53,12 @@ def pct_change(current: Column, previous: Column, places: int = 1) -> Column:
     return F.when(previous > 0, F.signum(change) * steps / F.lit(10.0 ** places))
 
 
+def pct_share(part: Column, whole: Column, places: int = 1) -> Column:
+    """round(100 * part / whole) of amounts that aren't negative; NULL when whole is 0."""
+    steps = F.call_function("div", exact(part) * F.lit(2 * 100 * 10 ** places) + exact(whole), exact(whole) * F.lit(2))
+    return F.when(whole > 0, steps / F.lit(10.0 ** places))
+
+
 def pct_over(total: Column, threshold: Column, places: int = 1) -> Column:
     """round((total / threshold - 1) * 100); NULL for a zero threshold."""
     t = exact(threshold)

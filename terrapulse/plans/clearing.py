@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from terrapulse.functions import (canonical_state, decode, exact, parse_decimal, parse_integer,
                                   pct_change, strip_space, surrogate_key)
-from terrapulse.functions.labels import CLEARING_CLASS_LABELS, CLEARING_STATES, blank_default
+from terrapulse.functions.numeric import pct_share
+from terrapulse.functions.labels import CLEARING_CLASS_LABELS, CLEARING_STATES, blank_default, place_name
 from terrapulse.operators.history import mark_changes, replay
 from terrapulse.operators.timeseries import (with_previous, with_rank_desc,
                                              with_running_total)
@@ -244,6 +245,32 @@ def region_clearing_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return region_totals(clearing_annual(spark, tables_dir))
 
 
+# -------------------------------------------------------------- municipalities
+
+def municipality_years(validated: DataFrame, start_year: int = params.CLEARING_START_YEAR,
+                       end_year: int = params.CLEARING_END_YEAR) -> DataFrame:
+    """Cleared area per municipality and year, with its running total, rank and share in the state.
+
+    Spellings of a name are joined before a release's areas are summed, so a correction
+    that also changes the spelling replaces the old area instead of adding to it.
+    """
+    named = validated.withColumn("municipality", blank_default(place_name(F.col("municipality")), "ESTADO"))
+    last = release_totals(named, start_year, end_year).groupBy(*CLEARING_KEY).agg(
+        F.max(F.struct(*RELEASE, "area")).alias("last"))
+    rows = last.select("year", F.col("state").alias("state_code"), F.col("municipality").alias("municipality_name"),
+                       F.round("last.area", 4).alias("area"))
+    rows = with_running_total(rows, ["state_code", "municipality_name"], "year", "area", "cumulative_area_km2", 4)
+    rows = with_rank_desc(rows, ["year", "state_code"], "area", "rank_in_state")
+    total = F.sum("area").over(Window.partitionBy("year", "state_code"))
+    return rows.select("year", "state_code", "municipality_name", F.col("area").cast("double").alias("area_km2"),
+                       "cumulative_area_km2", "rank_in_state", pct_share(F.col("area"), total).alias("share_pct"))
+
+
+def clearing_by_municipality(spark: SparkSession, tables_dir: str, start_year: int = params.CLEARING_START_YEAR,
+                             end_year: int = 2024) -> DataFrame:
+    return municipality_years(validate_features(landed.clearing_features(spark, tables_dir)), start_year, end_year)
+
+
 # --------------------------------------------------------------------- reads
 
 def _given(v) -> bool:

@@ -163,6 +163,10 @@ QUERIES: dict[str, tuple[tuple[str, ...], str]] = {
                                    "SELECT * FROM price_clearing_pairs"),
     "cap_stations": ((*STATIONS, "validated_readings", "raw_observation_table"),
                      "SELECT * FROM raw_observation_table"),
+    "clearing_by_municipality": (
+        ("resolved_states", "validated_clearing_features", "municipality_clearing"),
+        "SELECT * FROM municipality_clearing"),
+    "fire_weather": ((*FIRES, *CLIMATE[:-1], "fire_day_weather"), "SELECT * FROM fire_day_weather"),
     "clearing_release_changes": (
         ("resolved_states", "validated_clearing_features", "clearing_area_revisions"),
         "SELECT * FROM clearing_area_revisions"),

@@ -131,3 +131,12 @@ def test_headline_row_keeps_missing_prices_as_null(spark):
     bands = kpis.trend_bands(kpis.snapshot(spark, weekly, annual, monthly)).first()
     assert (bands.fires_trend, bands.clearing_trend, bands.soja_trend) == ("rising", "rising", "steady")
     assert abs(bands.clearing_vs_yardstick - 210 / 5765) < 1e-12
+
+
+def test_municipalities_have_one_spelling(spark):
+    names = ["São  Félix", "são félix", " SAO FELIX\t", "", None]
+    rows = [(i, f"release-{i}", i, 2020, "MT", n, 10.0 * (i + 1), True) for i, n in enumerate(names)]
+    validated = spark.createDataFrame(rows, "feature_id long, delivery string, landed_at int, year int, state string, "
+                                            "municipality string, area_km2 double, in_region boolean")
+    found = clearing.municipality_years(validated).orderBy("rank_in_state").collect()
+    assert [tuple(r)[2:] for r in found] == [("ESTADO", 50.0, 50.0, 1, 62.5), ("SAO FELIX", 30.0, 30.0, 2, 37.5)]
