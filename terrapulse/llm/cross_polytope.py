@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from terrapulse.llm.buckets import between_chunks, deal, gather, roots, runs
 from terrapulse.llm.common import stored
-from terrapulse.llm.vectors import matrix, usable
+from terrapulse.llm.vectors import common_length, matrix, usable
 from terrapulse.operators.components import components
 from terrapulse.sources.landed import read_table
 
@@ -76,8 +76,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     Returns vec_id, n_links (other vectors linked directly), component_id
     (smallest vec_id that links reach) and kept (whether it is that vector).
-    Vectors that ``usable`` leaves out link with nothing. An empty table gives
-    no rows. All vectors have one length.
+    Vectors that ``usable`` leaves out, or of another length than most, link with
+    nothing. An empty table gives no rows.
 
     Equal vectors are compared once. Larger buckets are cut into chunks that are
     compared two by two in tasks of their own. Of the pairs found, only counts
@@ -93,6 +93,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                 names=["id", "size", "unit", "keys"])
 
     rows = stored(usable(vectors), "vectors")
+    rows = rows.where(F.size("embedding") == F.lit(common_length(rows)))
     classes = rows.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("size"))
     reps = stored(classes.select("id", "size", "embedding").mapInArrow(
         hashed, "id long, size long, unit array<double>, keys array<long>"), "hashed-vectors")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrapulse.llm.common import stored
-from terrapulse.llm.vectors import matrix, usable
+from terrapulse.llm.vectors import common_length, matrix, usable
 from terrapulse.sources.landed import read_table
 
 BITS, PARTS = 128, 8
@@ -63,23 +63,21 @@ def code(vectors: np.ndarray, rotations: np.ndarray) -> np.ndarray:
 
 
 class PartIndexes:
-    """One index per code part: its distinct values and the rows that have each."""
+    """One index per code part: its distinct values and which of them each row has."""
 
     def __init__(self, codes: np.ndarray):
-        self.codes, self.parts = codes, []
-        for part in codes.T:
-            order = np.argsort(part, kind="stable")
-            values, counts = np.unique(part, return_counts=True)
-            self.parts.append((values, counts, order))
+        self.words = codes.view(np.uint64)
+        self.parts = [np.unique(part, return_inverse=True) for part in codes.T]
 
     def within(self, query: np.ndarray, radius: int) -> np.ndarray:
         """All rows whose codes differ from the query's in at most ``radius`` bits."""
-        found = np.zeros(len(self.codes), bool)
-        for (values, counts, order), own in zip(self.parts, query, strict=True):
+        found = np.zeros(len(self.words), bool)
+        for (values, places), own in zip(self.parts, query, strict=True):
             near = np.bitwise_count(values ^ own) <= radius // PARTS
-            found[order[np.repeat(near, counts)]] = True
+            found |= near[places]
         rows = np.flatnonzero(found)
-        return rows[np.bitwise_count(self.codes[rows] ^ query).sum(axis=1) <= radius]
+        differing = np.bitwise_count(self.words[rows] ^ query.view(np.uint64))
+        return rows[sum(differing.T) <= radius]
 
 
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
@@ -113,13 +111,16 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The k vectors with the largest inner product for every query.
 
-    Both tables have vec_id and embedding, all vectors of one length; see
-    ``usable`` for rows that take no part. A query's own vec_id is no candidate.
+    Both tables have vec_id and embedding. Vectors of another length than most of
+    ``vectors`` take no part, nor do the rows that ``usable`` leaves out. A query's
+    own vec_id is no candidate.
     Returns query_id, rank (from 1), vec_id and score; equal scores rank by
     vec_id. With fewer than k candidates all are returned, and without any the
     query has no rows.
     """
-    base, asked = stored(usable(vectors), "vectors"), usable(queries)
+    base = stored(usable(vectors), "vectors")
+    of_length = F.size("embedding") == F.lit(common_length(base))
+    base, asked = base.where(of_length), usable(queries).where(of_length)
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
     count, longest = base.agg(F.count("*"), F.max(length)).first()
     result = "query_id long, vec_id long, score double"

@@ -22,6 +22,13 @@ def usable(vectors: DataFrame) -> DataFrame:
             .groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
 
+def common_length(vectors: DataFrame) -> int | None:
+    """The length that most vectors have, the smaller one of a tie; None without vectors."""
+    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
+    most = lengths.orderBy(F.desc("count"), "length").first()
+    return most and most.length
+
+
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Vectors of equal length as the rows of a matrix."""
     if isinstance(column, pa.ChunkedArray):

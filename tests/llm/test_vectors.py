@@ -18,7 +18,8 @@ def vectors(spark):
     rows[500:900] = rows[random.integers(0, 20, 400)] + random.normal(size=(400, 32)) * random.uniform(0, 0.5, (400, 1))
     rows[900:950] = rows[3]  # exact copies
     rows = rows.astype(np.float32).astype(float)
-    odd = [(5000, None, "x"), (5001, [0.0] * 32, "x"), (5002, [None] + [1.0] * 31, "x"), (5003, [float("nan")] * 32, "x")]
+    odd = [(5000, None, "x"), (5001, [0.0] * 32, "x"), (5002, [None] + [1.0] * 31, "x"), (5003, [float("nan")] * 32, "x"),
+           (5004, [1.0] * 31, "x"), (5005, [1.0] * 31, "x"), (5050, [1.0] * 33, "x")]
     frame = spark.createDataFrame([(i, r.tolist(), None) for i, r in enumerate(rows)] + odd, SCHEMA)
     return rows, frame
 
@@ -52,7 +53,7 @@ def test_near_duplicate_vectors(vectors):
     left, right = np.nonzero(close)
     groups = roots(len(rows), left, right)
     expected = {i: (int(close[i].sum()) - 1, int(groups[i]), groups[i] == i) for i in range(len(rows))}
-    expected |= {i: (0, i, True) for i in range(5000, 5004)}
+    expected |= {i: (0, i, True) for i in (*range(5000, 5006), 5050)}
     found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in cross_polytope.near_duplicates(frame).collect()}
     assert found.keys() == expected.keys()
     assert sum(found[i] == expected[i] for i in found) >= 0.98 * len(found)
