@@ -40,6 +40,13 @@ def test_fire_delivery_loaded_twice_adds_nothing(spark):
     assert wh.read("quarantine/fires").count() == 1
 
 
+def test_an_append_adds_one_file_to_a_small_partition(spark):
+    wh = _warehouse(spark)
+    rows = spark.range(0, 1000, 1, 8).select("id", F.lit(1).alias("month"))
+    assert loads._append_new(wh, "raw/rows", rows, ("id",), "month") == 1000
+    assert len(wh.read("raw/rows").inputFiles()) == 1
+
+
 def test_runs_in_any_grouping_equal_one_load(spark):
     lines = fire_lines(spark, [(i, f"d{i % 3}.csv", ts(1 + i % 3), i, {"acq_time": str(100 + i % 5)})
                                for i in range(12)])
