@@ -39,3 +39,9 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "geometry" not in plan
     weekly = _plan(fires.fires_weekly(spark, sf001))
     assert "ReadSchema" in weekly
+
+
+def test_no_input_split_is_sorted_whole_to_find_first_copies(spark, sf001):
+    below_shuffle = _plan(fires.load_fire_detections(spark, sf001)).rpartition("Exchange")[2]
+    assert "Scan parquet" in below_shuffle or "FileScan parquet" in below_shuffle
+    assert "Sort" not in below_shuffle
