@@ -45,3 +45,13 @@ def test_no_input_split_is_sorted_whole_to_find_first_copies(spark, sf001):
     below_shuffle = _plan(fires.load_fire_detections(spark, sf001)).rpartition("Exchange")[2]
     assert "Scan parquet" in below_shuffle or "FileScan parquet" in below_shuffle
     assert "Sort" not in below_shuffle
+
+
+def test_tasks_that_find_first_copies_grow_in_number_with_the_lines(spark, sf001, monkeypatch):
+    lines = fires.validate_fires(spark, sf001).count()
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    expected = fires.load_fire_detections(spark, sf001)
+    monkeypatch.setattr(fires, "LINES_PER_TASK", -(-lines // tasks))
+    loaded = fires.load_fire_detections(spark, sf001)
+    assert loaded.rdd.getNumPartitions() >= tasks - 1
+    assert loaded.exceptAll(expected).isEmpty() and expected.exceptAll(loaded).isEmpty()
