raw_table_checks: store each loaded table once before checking it

Symptom: the checks of the raw tables moved far more data than they read, and the driver ran out of its 1,500 MB on a repeated run.
Evidence: every rule of a table read and sorted the shuffle of its load again, and the rule on the natural key wrote that shuffle a second time (0.09 GB of tables: 528 MB written, 1,033 MB read).
Fix: the columns that the rules read are stored as Parquet once for each table, and all its rules run over that.
Effect: at 1 GB of input CPU 2395 -> 1050 s, shuffle 5.36 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 2.00 GB, longest task 88 -> 33 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 13258 -> 4341 s, shuffle 33.07 -> 20.96 GB, spill 1.76 -> 1.50 GB, read 9.30 -> 12.07 GB, longest task 118 -> 41 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2499 -> 929 s, shuffle 5.34 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 2.00 GB, longest task 91 -> 32 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -200,6 +200,12 @@ RAW_RULES = {
 }
 
 
+def checked_columns(name: str) -> list[str]:
+    """The columns that the rules of a raw table read."""
+    not_null, keys = RAW_RULES[name]
+    return list(dict.fromkeys([*not_null, *ACCEPTED.get(name, ()), *(c for key in keys for c in key)]))
+
+
 def check_raw_table(df: DataFrame, name: str) -> DataFrame:
     """One row per rule declared for a raw table, with the rows checked and the failures.
 
@@ -217,8 +223,16 @@ def check_raw_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def raw_table_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check all raw tables against their rules, before anything is staged from them."""
+    """Check all raw tables against their rules, before anything is staged from them.
+
+    The checked columns of each table are stored first. Every rule would otherwise
+    read and sort the load's whole shuffle again.
+    """
+    from terrapulse.session import work_root
+    from terrapulse.sources.warehouse import materialize
     loads = {"load_fire_detections": fires.load_fire_detections, "load_clearing_features": clearing.load_clearing_features,
              "load_station_catalog": weather.load_station_catalog, "load_weather_readings": weather.load_weather_readings,
              "load_price_workbooks": prices.load_price_workbooks}
-    return union_all([check_raw_table(load(spark, tables_dir), name) for name, load in loads.items()])
+    root = work_root(spark, "raw-checks")
+    return union_all([check_raw_table(materialize(load(spark, tables_dir).select(*checked_columns(name)), f"{root}/{name}"), name)
+                      for name, load in loads.items()])
